@@ -23,15 +23,17 @@ from roomflow.schemas import PAGE_KEY
 HISTORY = ["run_id", "listing_page"]
 
 
-def attempt_log(facts: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
-    """Numbered attempts of each page history, cut at the first terminal one.
-
-    ``facts``: one row per non-probe capture with ``page_class`` and
-    ``n_records``.  ``terminal``: the attempt is ``ok``, or ``empty`` at or
-    beyond the attempt limit.
+def number_attempts(facts: DataFrame, profile: SiteProfile = DEFAULT_PROFILE,
+                    by: list[str] = HISTORY) -> DataFrame:
+    """Add ``attempt`` and ``terminal`` and keep attempts up to the first
+    terminal one of each history.
+
+    ``by`` names the history; any key set that fixes (run_id, listing_page)
+    works, so a caller that has already partitioned by page key can pass
+    page key + run_id and reuse that partitioning.
     """
-    ordered = Window.partitionBy(*HISTORY).orderBy("fetch_seq", "capture_id")
-    whole = Window.partitionBy(*HISTORY)
+    ordered = Window.partitionBy(*by).orderBy("fetch_seq", "capture_id")
+    whole = Window.partitionBy(*by)
     terminal = (F.col("page_class") == "ok") | (
         (F.col("page_class") == "empty") & (F.col("attempt") >= profile.max_attempts)
     )
@@ -40,9 +42,19 @@ def attempt_log(facts: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> Dat
         .withColumn("terminal", terminal)
         .withColumn("_first_terminal", F.min(F.when(F.col("terminal"), F.col("attempt"))).over(whole))
     )
-    kept = numbered.filter(
+    return numbered.filter(
         F.col("_first_terminal").isNull() | (F.col("attempt") <= F.col("_first_terminal"))
-    )
+    ).drop("_first_terminal")
+
+
+def attempt_log(facts: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Numbered attempts of each page history, cut at the first terminal one.
+
+    ``facts``: one row per non-probe capture with ``page_class`` and
+    ``n_records``.  ``terminal``: the attempt is ``ok``, or ``empty`` at or
+    beyond the attempt limit.
+    """
+    kept = number_attempts(facts, profile)
     return kept.select(
         "run_id", "crawl_date", "prefecture", "city", "listing_page", "attempt", "fetch_seq",
         "capture_id", F.col("n_records").cast("int").alias("n_records"), "page_class", "terminal",
