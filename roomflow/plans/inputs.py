@@ -28,6 +28,10 @@ class Inputs:
         self.profile = profile
         self._memo: dict[str, DataFrame] = {}
 
+    @staticmethod
+    def default_profile() -> SiteProfile:
+        return DEFAULT_PROFILE
+
     def _get(self, name, build):
         if name not in self._memo:
             self._memo[name] = build()

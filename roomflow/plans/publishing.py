@@ -49,16 +49,22 @@ def shard_object_key(inp: Inputs) -> F.Column:
     )
 
 
-def published_listings(inp: Inputs) -> DataFrame:
-    """Records of the latest attempt with records of every page."""
-    chosen = PUB.published_pages(PUB.classified_pages(inp.raw_captures, inp.profile), inp.profile)
-    rows = X.listing_rows(chosen, inp.profile)
+def publish_records(captures: DataFrame, profile=None) -> DataFrame:
+    """Records of the latest attempt with records of every page in ``captures``."""
+    profile = profile or Inputs.default_profile()
+    chosen = PUB.published_pages(PUB.classified_pages(captures, profile), profile)
+    rows = X.listing_rows(chosen, profile)
     return rows.select(
         "capture_id", F.col("building_pos").cast("int"), F.col("unit_pos").cast("int"),
-        "crawl_date", "prefecture", "city", *X.record_columns(rows, "fetch_ts", inp.profile),
+        "crawl_date", "prefecture", "city", *X.record_columns(rows, "fetch_ts", profile),
     ).select(*LISTING_COLUMNS)
 
 
+def published_listings(inp: Inputs) -> DataFrame:
+    """Records of the latest attempt with records of every page."""
+    return publish_records(inp.raw_captures, inp.profile)
+
+
 def publish_listings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Publish one set of records per page as partitioned gzip JSON lines."""
     inp = Inputs(spark, root)
