@@ -224,6 +224,19 @@ def explode_outer(array_col: str, pos: str, value: str) -> list[Column]:
     return [F.posexplode_outer(array_col).alias(pos, value)]
 
 
+def where_parsed(df: DataFrame, cond) -> DataFrame:
+    """Keep the rows where ``cond(row_struct)`` holds, evaluated after parsing.
+
+    A plain filter on a parsed column is moved by the optimizer below the
+    projections that compute it, which evaluates the page parse a second
+    time inside the filter.  Packing the row into a one-element array and
+    filtering that array keeps the condition where it is written.
+    """
+    cols = df.columns
+    packed = F.filter(F.array(F.struct(F.lit(True).alias("_keep"), *[F.col(c) for c in cols])), cond)
+    return df.select(F.inline_outer(packed)).filter(F.col("_keep").isNotNull()).drop("_keep")
+
+
 def _before_cut() -> Column:
     """The part of the walk before the abort point."""
     n = F.when(F.col("cut") > 0, F.col("cut") - 1).otherwise(F.size("walk"))

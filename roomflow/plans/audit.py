@@ -57,6 +57,15 @@ def block_rate_by_place_day(spark: SparkSession, root: str) -> DataFrame:
     return g.withColumn("block_rate", F.col("n_soft_block") / F.col("n_attempts"))
 
 
+# Expected result of http_status_summary in plain SQL over the capture table.
+HTTP_STATUS_SUMMARY_SQL = """
+WITH c AS (SELECT DISTINCT capture_id, crawl_date, prefecture, city, http_status, is_probe FROM captures)
+SELECT crawl_date, prefecture, city, http_status,
+       COUNT(*) AS n_captures, COUNT(*) FILTER (WHERE is_probe) AS n_probes
+FROM c GROUP BY crawl_date, prefecture, city, http_status
+"""
+
+
 def http_status_summary(spark: SparkSession, root: str) -> DataFrame:
     """Responses by status code per place and date, probes counted apart."""
     keys = Inputs(spark, root).keys
@@ -97,6 +106,19 @@ def run_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# Expected result of fetch_pacing_check in plain SQL over the capture table.
+FETCH_PACING_CHECK_SQL = """
+WITH c AS (SELECT DISTINCT capture_id, run_id, fetch_seq, fetch_ts FROM captures),
+g AS (
+  SELECT run_id,
+         (epoch_us(fetch_ts) - epoch_us(LAG(fetch_ts) OVER (PARTITION BY run_id ORDER BY fetch_seq, capture_id))) / 1e6 AS gap
+  FROM c)
+SELECT run_id, COUNT(*) AS n_fetches, COUNT(gap) AS n_gaps, MIN(gap) AS min_gap_s, AVG(gap) AS avg_gap_s,
+       MAX(gap) AS max_gap_s, COUNT(*) FILTER (WHERE gap < 1) AS n_too_fast
+FROM g GROUP BY run_id
+"""
+
+
 def fetch_pacing_check(spark: SparkSession, root: str) -> DataFrame:
     """Gaps between consecutive fetches of each run, and those under the pause."""
     inp = Inputs(spark, root)
@@ -145,6 +167,14 @@ def _with_copies(df: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
+# Expected result of capture_log_dedup in plain SQL over the capture table.
+CAPTURE_LOG_DEDUP_SQL = """
+WITH n AS (SELECT capture_id, COUNT(*) AS n_copies FROM captures GROUP BY capture_id)
+SELECT c.*, CAST(n.n_copies AS INTEGER) AS n_copies
+FROM (SELECT DISTINCT * FROM captures) c JOIN n USING (capture_id)
+"""
+
+
 def capture_log_dedup(spark: SparkSession, root: str) -> DataFrame:
     """The capture log collapsed to one row per logged fetch, with copy counts."""
     inp = Inputs(spark, root)
@@ -152,6 +182,20 @@ def capture_log_dedup(spark: SparkSession, root: str) -> DataFrame:
     return _with_copies(unique, inp.raw_captures).select(*C.CAPTURE_COLUMNS, "n_copies")
 
 
+# Expected result of capture_quality_flags in plain SQL over the capture table.
+CAPTURE_QUALITY_FLAGS_SQL = """
+WITH n AS (SELECT capture_id, COUNT(*) AS n_copies FROM captures GROUP BY capture_id),
+c AS (SELECT DISTINCT * FROM captures)
+SELECT c.capture_id, CAST(n.n_copies AS INTEGER) AS n_copies,
+       (html IS NULL OR html = '') AS html_missing,
+       (http_status IS NULL) AS status_missing,
+       (html IS NOT NULL AND html <> '' AND strpos(lower(html), '</html>') = 0) AS no_closing_html,
+       (CAST(timezone('UTC', fetch_ts) AS DATE) <> crawl_date) AS next_day_fetch,
+       ((epoch_us(ingest_ts) - epoch_us(fetch_ts)) > 3600000000) AS late
+FROM c JOIN n USING (capture_id)
+"""
+
+
 def capture_quality_flags(spark: SparkSession, root: str) -> DataFrame:
     """Checks of every logged fetch: copies, missing parts, cut-off, timing."""
     inp = Inputs(spark, root)
@@ -187,6 +231,19 @@ def late_capture_partitions(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# Expected result of validate_locations in plain SQL over the seed list and captures.
+VALIDATE_LOCATIONS_SQL = """
+WITH p AS (SELECT prefecture, city, COUNT(*) AS n_rows FROM locations GROUP BY prefecture, city),
+d AS (SELECT prefecture, city, COUNT(DISTINCT crawl_date) AS n FROM captures GROUP BY prefecture, city)
+SELECT p.prefecture, p.city, CAST(n_rows AS INTEGER) AS n_rows,
+       (p.prefecture <> '' AND p.city <> '' AND p.prefecture = lower(trim(p.prefecture))
+        AND p.city = lower(trim(p.city))) AS tidy,
+       CAST(COALESCE(d.n, 0) AS INTEGER) AS n_capture_days,
+       'prefecture=' || p.prefecture || '/city=' || p.city AS partition_prefix
+FROM p LEFT JOIN d ON p.prefecture = d.prefecture AND p.city = d.city
+"""
+
+
 def validate_locations(spark: SparkSession, root: str) -> DataFrame:
     """Checks of the hand-kept seed list: duplicates, untidy strings, no captures."""
     inp = Inputs(spark, root)

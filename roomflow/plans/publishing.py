@@ -114,6 +114,19 @@ def read_capture_archive(spark: SparkSession, root: str, out: str | None = None)
     return AR.read_capture_archive(archive, inp.profile)
 
 
+# Expected result of archive_key_anomalies in plain SQL over the archive table.
+ARCHIVE_KEY_ANOMALIES_SQL = r"""
+SELECT object_key, regexp_extract(object_key, '([^/]*)$', 1) AS file_name, modified_ts
+FROM archive_pages
+WHERE NOT (
+  COALESCE(regexp_matches(object_key,
+    '^data/raw/heyanavi/crawl_date=[0-9]{4}-[0-9]{2}-[0-9]{2}/prefecture=[^/]*/city=[^/]*/html/page-[0-9]+\.html\.gz$'), false)
+  AND COALESCE(try_strptime(regexp_extract(object_key, 'crawl_date=([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1), '%Y-%m-%d')
+               IS NOT NULL, false)
+  AND COALESCE(TRY_CAST(regexp_extract(object_key, '/page-([0-9]+)\.html\.gz$', 1) AS INTEGER) >= 1, false))
+"""
+
+
 def archive_key_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Archived objects whose key does not follow the archive layout."""
     archive = T.read_archive_pages(spark, root)
@@ -176,6 +189,18 @@ def shard_validation_summary(spark: SparkSession, root: str) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("n_lines"))
 
 
+# Expected result of shard_duplicate_lines in plain SQL over the shard lines.
+SHARD_DUPLICATE_LINES_SQL = """
+WITH t AS (SELECT object_key, line_no, line FROM shard_lines WHERE trim(line, ' 	
+
+') <> ''),
+f AS (SELECT object_key, line, MIN(line_no) AS first_line_no, COUNT(*) AS n_copies FROM t GROUP BY object_key, line)
+SELECT t.object_key, t.line_no, f.first_line_no, CAST(f.n_copies AS INTEGER) AS n_copies
+FROM t JOIN f USING (object_key, line)
+WHERE t.line_no > f.first_line_no
+"""
+
+
 def shard_duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines repeating an earlier line of the same shard."""
     return SH.duplicate_lines(T.read_shard_lines(spark, root))

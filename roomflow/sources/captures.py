@@ -23,12 +23,12 @@ def spread(df: DataFrame) -> DataFrame:
     """Spread a small table over the cluster's cores before page parsing.
 
     Parsing is CPU-bound and a small capture table can arrive as one file
-    split.  Only when the scan yields fewer than half as many partitions as
-    there are cores is it redistributed (round robin); a large table keeps
-    its scan partitioning and is never shuffled here.
+    split.  Only when the scan yields fewer partitions than there are cores
+    is it redistributed (round robin); a large table keeps its scan
+    partitioning and is never shuffled here.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 < cores:
+    if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
 
