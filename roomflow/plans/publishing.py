@@ -191,9 +191,7 @@ def shard_validation_summary(spark: SparkSession, root: str) -> DataFrame:
 
 # Expected result of shard_duplicate_lines in plain SQL over the shard lines.
 SHARD_DUPLICATE_LINES_SQL = """
-WITH t AS (SELECT object_key, line_no, line FROM shard_lines WHERE trim(line, ' 	
-
-') <> ''),
+WITH t AS (SELECT object_key, line_no, line FROM shard_lines WHERE trim(line, chr(32) || chr(9) || chr(10) || chr(13)) <> ''),
 f AS (SELECT object_key, line, MIN(line_no) AS first_line_no, COUNT(*) AS n_copies FROM t GROUP BY object_key, line)
 SELECT t.object_key, t.line_no, f.first_line_no, CAST(f.n_copies AS INTEGER) AS n_copies
 FROM t JOIN f USING (object_key, line)
