@@ -9,7 +9,9 @@ from roomflow.operators import attempts as A
 from roomflow.operators.joins import BROADCAST_ROW_LIMIT
 from roomflow.plans.inputs import Inputs
 from roomflow.schemas import LOCATION_KEY
+from roomflow.session import scratch_path
 from roomflow.sources import captures as C
+from roomflow.sources import storage as ST
 
 
 def attempt_log(spark: SparkSession, root: str) -> DataFrame:
@@ -175,11 +177,15 @@ FROM (SELECT DISTINCT * FROM captures) c JOIN n USING (capture_id)
 """
 
 
-def capture_log_dedup(spark: SparkSession, root: str) -> DataFrame:
-    """The capture log collapsed to one row per logged fetch, with copy counts."""
+def capture_log_dedup(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The capture log collapsed to one row per logged fetch, with copy
+    counts, written as the clean capture table partitioned by crawl date."""
     inp = Inputs(spark, root)
     unique = inp.captures.select(*C.CAPTURE_COLUMNS)
-    return _with_copies(unique, inp.raw_captures).select(*C.CAPTURE_COLUMNS, "n_copies")
+    clean = _with_copies(unique, inp.raw_captures).select(*C.CAPTURE_COLUMNS, "n_copies")
+    return ST.persist_and_write(
+        clean, lambda df: ST.write_table(df, out or scratch_path(spark, "captures-clean"), ["crawl_date"])
+    )
 
 
 # Expected result of capture_quality_flags in plain SQL over the capture table.

@@ -9,11 +9,23 @@ from roomflow.operators import frontier as FR
 from roomflow.operators import pages as P
 from roomflow.plans.inputs import Inputs
 from roomflow.schemas import LOCATION_KEY
+from roomflow.session import scratch_path
+from roomflow.sources import storage as ST
 
 
-def plan_crawl_frontier(spark: SparkSession, root: str) -> DataFrame:
-    """Every result page to fetch per crawl date and seed place."""
-    return Inputs(spark, root).frontier
+def plan_crawl_frontier(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every result page to fetch per crawl date and seed place.
+
+    The plan is written as a table (with each place and date's output
+    directory) for the fetcher, partitioned by crawl date."""
+    inp = Inputs(spark, root)
+    plan = inp.frontier.withColumn(
+        "partition_path", FR.partition_path(F.col("crawl_date"), F.col("prefecture"), F.col("city"), inp.profile)
+    )
+    kept = ST.persist_and_write(
+        plan, lambda df: ST.write_table(df, out or scratch_path(spark, "frontier"), ["crawl_date"])
+    )
+    return kept.drop("partition_path")
 
 
 def crawl_progress(spark: SparkSession, root: str) -> DataFrame:
@@ -28,10 +40,13 @@ def refetch_worklist(spark: SparkSession, root: str) -> DataFrame:
     return FR.refetch_worklist(inp.runs, inp.frontier, inp.outcomes, inp.profile)
 
 
-def resume_interrupted_runs(spark: SparkSession, root: str) -> DataFrame:
-    """Per place and date, the pages a resumed crawl still needs."""
+def resume_interrupted_runs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Per place and date, the pages a resumed crawl still needs, written as
+    a table for the fetcher.  It is rebuilt from all captures on every run,
+    so a run after more captures arrive lists only what is still open."""
     inp = Inputs(spark, root)
-    return FR.resume_worklist(inp.runs, inp.frontier, inp.outcomes, inp.profile)
+    work = FR.resume_worklist(inp.runs, inp.frontier, inp.outcomes, inp.profile)
+    return ST.persist_and_write(work, lambda df: ST.write_table(df, out or scratch_path(spark, "resume")))
 
 
 def unresolved_page_counts(spark: SparkSession, root: str) -> DataFrame:
