@@ -13,7 +13,8 @@ The reading model is the one a lenient HTML parser gives:
 * an element's text joins its descendant text with no separator, leaves out
   ``template``, ``rt`` and ``rp``, turns a run of ASCII white space between
   two tags into one newline (if it holds one) or one space, decodes entities
-  once and trims Unicode white space at both ends.
+  once (after the tags are removed) and trims Unicode white space at both
+  ends.
 
 :func:`clean_page` applies the page-wide part of these rules once per page;
 :func:`elements` then finds elements of a tag (optionally with a class token)
@@ -53,13 +54,24 @@ _STRIP = r"(?U)\A[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
 
 def clean_page(html: Column) -> Column:
     """Page-wide markup rules, applied once before any element lookup."""
-    h = F.regexp_replace(html, _NOISE, "<!>")
-    h = F.regexp_replace(h, _CUT_TAG, "")
-    h = decode_entities(h)
-    h = F.regexp_replace(h, _GAP_NEWLINE, "\n")
+    return finish_clean(clean_structure(html))
+
+
+def finish_clean(structure: Column) -> Column:
+    """The white-space rule on a page already passed through
+    :func:`clean_structure`: a run of ASCII white space between two tags
+    becomes one newline (if it holds one) or one space."""
+    h = F.regexp_replace(structure, _GAP_NEWLINE, "\n")
     return F.regexp_replace(h, _GAP_SPACE, " ")
 
 
+def clean_structure(html: Column) -> Column:
+    """The page-wide rules that decide which elements exist: comments and
+    script/style (and ruby text) are not markup, a cut-off tag is dropped.
+    Enough for presence and counting, where text is not needed."""
+    return F.regexp_replace(F.regexp_replace(html, _NOISE, "<!>"), _CUT_TAG, "")
+
+
 def _name(tag: str) -> str:
     return rf"(?i:{tag})(?=[\s/>])"
 
@@ -119,19 +131,39 @@ def class_tokens(element: Column) -> Column:
     return F.filter(F.split(value, r"[ \t\n\f\r]+"), lambda t: t != "")
 
 
+def has_open_tag(fragment: Column, tag: str, cls: str | None = None) -> Column:
+    """Whether an element exists: an element left open still ends with the
+    body, so its open tag is enough."""
+    return fragment.rlike(open_tag_pattern(tag, cls))
+
+
+def count_open_tags(fragment: Column, tag: str) -> Column:
+    return F.size(F.regexp_extract_all(fragment, F.lit(rf"<{_name(tag)}"), 0))
+
+
+_ANY_CLASS = r"""<(?i:span)(?=[\s/>])[^>]*?\s(?i:class)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)"""
+
+
+def span_class_tokens(fragment: Column) -> Column:
+    """Every class token of every span open tag in the fragment."""
+    values = F.regexp_extract_all(fragment, F.lit(_ANY_CLASS), 1)
+    tokens = F.transform(values, lambda v: F.split(F.translate(v, "\"'", ""), r"[ \t\n\f\r]+"))
+    return F.flatten(tokens)
+
+
 def open_tags(fragment: Column, tag: str, cls: str | None = None) -> Column:
     """Attribute text of every matching open tag, in document order."""
     return F.regexp_extract_all(fragment, F.lit(open_tag_pattern(tag, cls)), 1)
 
 
 def attribute(attrs: Column, name: str) -> Column:
-    """Value of attribute ``name`` in an open tag's attribute text, not
-    trimmed; null when the attribute is absent."""
+    """Value of attribute ``name`` in an open tag's attribute text, entities
+    decoded, not trimmed; null when the attribute is absent."""
     n = rf"(?:^|{_WS})(?i:{name})\s*=\s*"
     quoted_d = F.regexp_extract_all(attrs, F.lit(n + r'"([^"]*)"'), 1)
     quoted_s = F.regexp_extract_all(attrs, F.lit(n + r"'([^']*)'"), 1)
     bare = F.regexp_extract_all(attrs, F.lit(n + r"""([^\s"'=<>`]+)"""), 1)
-    return release(F.coalesce(F.get(quoted_d, 0), F.get(quoted_s, 0), F.get(bare, 0)))
+    return decode_entities(F.coalesce(F.get(quoted_d, 0), F.get(quoted_s, 0), F.get(bare, 0)))
 
 
 def strip_unicode(s: Column) -> Column:
@@ -140,23 +172,19 @@ def strip_unicode(s: Column) -> Column:
 
 
 def text(element: Column) -> Column:
-    """Text of an element's markup: tags dropped, trimmed (entities were
-    decoded once for the whole page by :func:`clean_page`)."""
-    return strip_unicode(release(F.regexp_replace(element, _ANY_TAG, "")))
+    """Text of an element's markup: tags dropped, entities decoded once,
+    Unicode white space trimmed."""
+    return strip_unicode(decode_entities(F.regexp_replace(element, _ANY_TAG, "")))
 
 
-# --- entities ---------------------------------------------------------------
+def texts(elements_: Column) -> Column:
+    """:func:`text` of every element of an array, with one decoder for the
+    whole array (so a row's fields share one copy of the entity table)."""
+    bare = F.transform(elements_, lambda e: F.regexp_replace(e, _ANY_TAG, ""))
+    return F.transform(bare, lambda t: strip_unicode(decode_entities(t)))
 
-# Decoded characters that would read as markup are held as these
-# noncharacters until an element's text or attribute value is taken.
-_MARKUP_CHARS = "<>\"'"
-_HELD_CHARS = "\ufdd0\ufdd1\ufdd2\ufdd3"
-
-
-def release(s: Column) -> Column:
-    """Turn held markup characters back into what the page's entities said."""
-    return F.translate(s, _HELD_CHARS, _MARKUP_CHARS)
 
+# --- entities ---------------------------------------------------------------
 
 # Windows-1252 meaning of numeric references 128-159, which pages use for
 # punctuation; bytes the code page leaves undefined keep their code point.
@@ -175,66 +203,50 @@ _CP1252 = "".join(_cp1252(n) for n in range(128, 160))
 _NAMED = "".join(f"\x01{name}\x02{char}" for name, char in html.entities.html5.items()) + "\x01"
 
 
-def _head_parts(p: Column) -> Column:
-    return F.struct(
-        p.alias("p"),
-        F.regexp_extract(p, r"^&#([0-9]+);?", 1).alias("dec"),
-        F.regexp_extract(p, r"^&#[xX]([0-9a-fA-F]+);?", 1).alias("hex"),
-        F.regexp_extract(p, r"^&([A-Za-z][A-Za-z0-9]*;?)", 1).alias("name"),
-        F.length(F.regexp_extract(p, r"^&#(?:[xX][0-9a-fA-F]+|[0-9]+);?", 0)).alias("nlen"),
-    )
+# Longest reference head looked at: '#x' and 8 hex digits, or a 32-letter name.
+_HEAD = 40
+
 
+def _after_amp(p: Column) -> Column:
+    """Decode the reference at the start of ``p`` (the text after one '&').
 
-def _head_values(h: Column) -> Column:
-    digits = F.when(h["dec"] != "", h["dec"]).otherwise(h["hex"])
+    Only a short head of ``p`` is searched; the rest is copied once."""
+    head = p.substr(1, _HEAD)
+    dec = F.regexp_extract(head, r"^#([0-9]+)", 1)
+    hexd = F.regexp_extract(head, r"^#[xX]([0-9a-fA-F]+)", 1)
+    name = F.regexp_extract(head, r"^([A-Za-z][A-Za-z0-9]*;?)", 1)
+    numeric_len = F.length(F.regexp_extract(head, r"^#(?:[xX][0-9a-fA-F]+|[0-9]+);?", 0))
+    digits = F.when(dec != "", dec).otherwise(hexd)
     too_long = F.length(F.ltrim(digits, F.lit("0"))) > 7
-    cp = F.when(too_long, F.lit(-1).cast("long")).when(
-        h["dec"] != "", h["dec"].try_cast("long")
-    ).otherwise(F.conv(h["hex"], 16, 10).try_cast("long"))
-    table = F.lit(_NAMED)
-    pos = F.when(h["name"] != "", F.instr(table, F.concat(F.lit("\x01"), h["name"], F.lit("\x02"))))
-    return F.struct(
-        h["p"].alias("p"),
-        (h["nlen"] > 0).alias("numeric"),
-        h["nlen"].alias("nlen"),
-        cp.alias("cp"),
-        h["name"].alias("name"),
-        F.when(pos > 0, F.substring_index(table.substr(pos + F.length(h["name"]) + 2, F.lit(64)), "\x01", 1)).alias("named"),
+    cp = F.when(too_long, F.lit(-1).cast("long")).when(dec != "", dec.try_cast("long")).otherwise(
+        F.conv(hexd, 16, 10).try_cast("long")
     )
-
-
-def _head_text(v: Column) -> Column:
-    cp = v["cp"]
-    numeric = (
+    as_char = (
         F.when((cp <= 0) | (cp > 0x10FFFF) | cp.between(0xD800, 0xDFFF), F.lit("\ufffd"))
         .when(cp.between(128, 159), F.lit(_CP1252).substr((cp - 127).cast("int"), F.lit(1)))
         .otherwise(F.decode(F.unhex(F.lpad(F.hex(cp), 8, "0")), "UTF-32"))
     )
-
-    def held(c: Column) -> Column:
-        return F.translate(c, _MARKUP_CHARS, _HELD_CHARS)
+    table = F.lit(_NAMED)
+    pos = F.instr(table, F.concat(F.lit("\x01"), name, F.lit("\x02")))
+    named = F.substring_index(table.substr(pos + F.length(name) + 2, F.lit(64)), "\x01", 1)
 
     def rest(n: Column) -> Column:
-        return v["p"].substr(n + 1, F.lit(1 << 30))
+        return p.substr(n + 1, F.lit(1 << 30))
 
     return (
-        F.when(v["numeric"], F.concat(held(numeric), rest(v["nlen"])))
-        .when(v["named"].isNotNull(), F.concat(held(v["named"]), rest(F.length(v["name"]) + 1)))
-        .otherwise(v["p"])
+        F.when(numeric_len > 0, F.concat(as_char, rest(numeric_len)))
+        .when((name != "") & (pos > 0), F.concat(named, rest(F.length(name))))
+        .otherwise(F.concat(F.lit("&"), p))
     )
 
 
 def decode_entities(s: Column) -> Column:
     """Decode character references in one pass (``&amp;lt;`` gives ``&lt;``).
-
-    Decoded ``<``, ``>``, quotes are held (see :func:`release`) so that they
-    never read as markup.
-    """
-    pieces = F.split(s, "(?=&)")
-    parts = F.transform(pieces, _head_parts)
-    values = F.transform(parts, _head_values)
+    Used on text with its tags already removed, so nothing decoded can be
+    read as markup."""
+    pieces = F.split(s, "&")
     decoded = F.array_join(
-        F.transform(values, lambda v: F.when(v["p"].startswith("&"), _head_text(v)).otherwise(v["p"])), ""
+        F.transform(pieces, lambda p, i: F.when(i == 0, p).otherwise(_after_amp(p))), ""
     )
     return F.when(F.instr(s, "&") > 0, decoded).otherwise(s)
 

@@ -71,13 +71,15 @@ def _building_raw(b: Column, p: SiteProfile) -> Column:
 
 
 def _building_parts(r: Column, p: SiteProfile) -> Column:
+    metas = M.elements(r["col3"], "div", None, 6)
     return F.struct(
         r["name_el"].alias("name_el"),
         r["col1"].alias("col1"),
         r["col2"].alias("col2"),
         r["col3"].alias("col3"),
-        M.elements(r["col2"], "div", p.station_text_class, 6).alias("station_els"),
-        M.elements(r["col3"], "div", None, 6).alias("metas"),
+        M.texts(M.elements(r["col2"], "div", p.station_text_class, 6)).alias("station_texts"),
+        metas.alias("metas"),
+        M.texts(F.array(r["name_el"], r["col1"], F.get(metas, 0), F.get(metas, 1))).alias("texts"),
         F.transform(
             F.transform(r["units"], lambda u: _unit_raw(u, p)), lambda x: _unit_parts(x, p)
         ).alias("units"),
@@ -93,13 +95,14 @@ def _building(r: Column) -> Column:
         .when(r["col3"].isNull(), "missing_col3")
         .when(F.size(metas) < 2, "missing_meta")
     )
-    stations = F.filter(F.transform(r["station_els"], M.text), lambda s: s != "")
+    stations = F.filter(r["station_texts"], lambda s: s != "")
+    t = r["texts"]
     return F.struct(
-        M.text(r["name_el"]).alias("property_name"),
-        M.text(r["col1"]).alias("location"),
+        F.get(t, 0).alias("property_name"),
+        F.get(t, 1).alias("location"),
         F.when(r["col2"].isNotNull(), stations).alias("stations"),
-        M.text(F.get(metas, 0)).alias("building_age"),
-        M.text(F.get(metas, 1)).alias("building_type"),
+        F.get(t, 2).alias("building_age"),
+        F.get(t, 3).alias("building_type"),
         reason.alias("abort_reason"),
         F.transform(r["units"], _unit).alias("units"),
     )
@@ -126,7 +129,9 @@ def _unit_parts(r: Column, p: SiteProfile) -> Column:
         F.get(F.filter(r["spans"], _with_class(getattr(p, cls))), 0)["el"].alias(name)
         for name, cls in _SPANS
     ]
-    return F.struct(*spans, r["tds"].alias("tds"), r["link"].alias("link"))
+    texts = M.texts(F.array(*[s_ for s_ in spans], F.get(r["tds"], 2)))
+    return F.struct(*spans, r["tds"].alias("tds"), r["link"].alias("link"),
+                    M.attribute(r["link"], "href").alias("href"), texts.alias("texts"))
 
 
 def _unit(r: Column) -> Column:
@@ -134,7 +139,7 @@ def _unit(r: Column) -> Column:
     for name, _ in _SPANS:
         missing = r[name].isNull()
         any_span_missing = missing if any_span_missing is None else (any_span_missing | missing)
-    href = M.attribute(r["link"], "href")
+    href = r["href"]
     third = F.get(r["tds"], 2)
     status = (
         F.when(any_span_missing, "skip")
@@ -149,10 +154,11 @@ def _unit(r: Column) -> Column:
         .when(href.isNull(), "missing_href")
         .when(third.isNull(), "missing_cell")
     )
-    fields = [M.text(r[name]).alias(name) for name, _ in _SPANS]
+    t = r["texts"]
+    fields = [F.get(t, i).alias(name) for i, (name, _) in enumerate(_SPANS)]
     return F.struct(
         *fields,
-        M.text(third).alias("apartment_floor"),
+        F.get(t, len(_SPANS)).alias("apartment_floor"),
         href.alias("href"),
         status.alias("status"),
         reason.alias("reason"),
@@ -193,8 +199,8 @@ def parse_pages(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> Dat
     ``walk``, 0 when the page runs to its end).  Blocked pages get no
     buildings.  The body column is dropped once parsed.
     """
-    clean = M.clean_page(F.col("html"))
-    staged = pages.withColumn("_clean", clean).withColumn(
+    staged = pages.withColumn("_structure", M.clean_structure(F.col("html")))
+    staged = staged.withColumn("_clean", M.finish_clean(F.col("_structure"))).drop("_structure").withColumn(
         "is_soft_block", soft_block(page_title(F.col("_clean")), profile)
     )
     raw = F.when(
@@ -237,6 +243,85 @@ def where_parsed(df: DataFrame, cond) -> DataFrame:
     return df.select(F.inline_outer(packed)).filter(F.col("_keep").isNotNull()).drop("_keep")
 
 
+# --- structure only --------------------------------------------------------------
+
+
+def _unit_facts(u: Column, p: SiteProfile) -> Column:
+    return F.struct(
+        M.span_class_tokens(u).alias("tokens"),
+        F.get(M.open_tags(u, "a", p.link_class), 0).alias("link"),
+        M.count_open_tags(u, "td").alias("n_td"),
+    )
+
+
+def _unit_status_only(f: Column, p: SiteProfile) -> Column:
+    # ``f`` holds the row's facts once; lambdas get no common-subexpression
+    # elimination, so nothing here re-scans the row.
+    span_missing = None
+    for _, cls in _SPANS:
+        missing = ~F.array_contains(f["tokens"], getattr(p, cls))
+        span_missing = missing if span_missing is None else (span_missing | missing)
+    no_link = f["link"].isNull()
+    no_href = ~f["link"].rlike(r"(?:^|[ \t\n\f\r])(?i:href)\s*=")
+    few_cells = f["n_td"] < 3
+    status = (
+        F.when(span_missing, "skip").when(no_link, "abort").when(no_href, "skip")
+        .when(few_cells, "skip").otherwise("ok")
+    )
+    reason = (
+        F.when(span_missing, "missing_span").when(no_link, "missing_link")
+        .when(no_href, "missing_href").when(few_cells, "missing_cell")
+    )
+    return F.struct(status.alias("status"), reason.alias("reason"))
+
+
+def _building_facts(b: Column, p: SiteProfile) -> Column:
+    col3 = M.first_element(b, "li", p.meta_class, 3)
+    return F.struct(
+        M.has_open_tag(b, "div", p.title_class).alias("has_name"),
+        M.has_open_tag(b, "li", p.address_class).alias("has_col1"),
+        M.has_open_tag(b, "li", p.stations_class).alias("has_col2"),
+        col3.isNotNull().alias("has_col3"),
+        M.count_open_tags(col3, "div").alias("n_meta"),
+        F.transform(M.elements(b, "tr", p.unit_class, 3), lambda u: _unit_facts(u, p)).alias("units"),
+    )
+
+
+def _building_status_only(f: Column, p: SiteProfile) -> Column:
+    reason = (
+        F.when(~f["has_name"], "missing_name")
+        .when(~f["has_col1"], "missing_col1")
+        .when(~f["has_col2"], "missing_col2")
+        .when(~f["has_col3"], "missing_col3")
+        .when(f["n_meta"] < 2, "missing_meta")
+    )
+    units = F.transform(f["units"], lambda u: _unit_status_only(u, p))
+    return F.struct(reason.alias("abort_reason"), units.alias("units"))
+
+
+def parse_structure(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Like :func:`parse_pages`, but only what decides records: which
+    elements exist and each unit's status.  No text is taken, so entities
+    and white space need no work; ``buildings`` holds ``abort_reason`` and
+    ``units`` (status, reason) only."""
+    staged = pages.withColumn("_structure", M.clean_structure(F.col("html")))
+    title = M.text(M.clean_page(M.first_element(F.col("_structure"), "title", None, 1)))
+    staged = staged.withColumn("is_soft_block", soft_block(title, profile))
+    facts = F.when(
+        ~F.col("is_soft_block"),
+        F.transform(M.elements(F.col("_structure"), "div", profile.building_class, 8),
+                    lambda b: _building_facts(b, profile)),
+    ).otherwise(F.array())
+    staged = staged.withColumn("_facts", facts).drop("_structure", "html")
+    staged = staged.withColumn(
+        "buildings", F.transform("_facts", lambda f: _building_status_only(f, profile))
+    ).drop("_facts")
+    staged = staged.withColumn("walk", _walk(F.col("buildings")))
+    return staged.withColumn(
+        "cut", F.array_position(F.transform("walk", lambda e: e["status"] == "abort"), True).cast("int")
+    )
+
+
 def _before_cut() -> Column:
     """The part of the walk before the abort point."""
     n = F.when(F.col("cut") > 0, F.col("cut") - 1).otherwise(F.size("walk"))

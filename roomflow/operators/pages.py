@@ -49,7 +49,7 @@ def page_facts(captures: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> D
     """
     body = F.col("html").isNotNull() & (F.col("html") != "")
     pages = captures.filter(~F.col("is_probe")).withColumn("_has_body", body)
-    parsed = X.parse_pages(pages, profile)
+    parsed = X.parse_structure(pages, profile)
     counted = X.page_counts(parsed)
     readable = (~F.col("is_probe")) & F.col("_has_body") & ~F.col("is_soft_block")
     n_records = F.when(readable, F.col("n_records")).otherwise(0)

@@ -27,13 +27,15 @@ from roomflow.sources.tables import LOC_FILE, LOC_ROW
 def classified_pages(captures: DataFrame, profile: SiteProfile = DEFAULT_PROFILE,
                      keep_html: bool = False) -> DataFrame:
     """Non-probe captures parsed in place, with ``page_class`` and
-    ``n_records``; the parse (``buildings``, ``walk``, ``cut``) is kept for
-    record extraction, the body only when ``keep_html``."""
+    ``n_records``.  With ``keep_html`` the body is kept and only the page
+    structure is read (enough to classify); otherwise the full parse
+    (``buildings``, ``walk``, ``cut``) is kept for record extraction."""
     body = F.col("html").isNotNull() & (F.col("html") != "")
     pages = captures.filter(~F.col("is_probe")).withColumn("_has_body", body)
     if keep_html:
         pages = pages.withColumn("_html", F.col("html"))
-    counted = X.page_counts(X.parse_pages(pages, profile))
+    parse = X.parse_structure if keep_html else X.parse_pages
+    counted = X.page_counts(parse(pages, profile))
     readable = F.col("_has_body") & ~F.col("is_soft_block")
     n_records = F.when(readable, F.col("n_records")).otherwise(0).cast("int")
     page_class = (
