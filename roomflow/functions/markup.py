@@ -156,14 +156,19 @@ def open_tags(fragment: Column, tag: str, cls: str | None = None) -> Column:
     return F.regexp_extract_all(fragment, F.lit(open_tag_pattern(tag, cls)), 1)
 
 
-def attribute(attrs: Column, name: str) -> Column:
-    """Value of attribute ``name`` in an open tag's attribute text, entities
-    decoded, not trimmed; null when the attribute is absent."""
+def raw_attribute(attrs: Column, name: str) -> Column:
+    """Value of attribute ``name`` in an open tag's attribute text, as
+    written (entities not decoded); null when the attribute is absent."""
     n = rf"(?:^|{_WS})(?i:{name})\s*=\s*"
     quoted_d = F.regexp_extract_all(attrs, F.lit(n + r'"([^"]*)"'), 1)
     quoted_s = F.regexp_extract_all(attrs, F.lit(n + r"'([^']*)'"), 1)
     bare = F.regexp_extract_all(attrs, F.lit(n + r"""([^\s"'=<>`]+)"""), 1)
-    return decode_entities(F.coalesce(F.get(quoted_d, 0), F.get(quoted_s, 0), F.get(bare, 0)))
+    return F.coalesce(F.get(quoted_d, 0), F.get(quoted_s, 0), F.get(bare, 0))
+
+
+def attribute(attrs: Column, name: str) -> Column:
+    """Value of attribute ``name``, entities decoded, not trimmed."""
+    return decode_entities(raw_attribute(attrs, name))
 
 
 def strip_unicode(s: Column) -> Column:
@@ -177,11 +182,24 @@ def text(element: Column) -> Column:
     return strip_unicode(decode_entities(F.regexp_replace(element, _ANY_TAG, "")))
 
 
-def texts(elements_: Column) -> Column:
+def texts(elements_: Column, raw_values: list[Column] | None = None) -> Column:
     """:func:`text` of every element of an array, with one decoder for the
-    whole array (so a row's fields share one copy of the entity table)."""
-    bare = F.transform(elements_, lambda e: F.regexp_replace(e, _ANY_TAG, ""))
-    return F.transform(bare, lambda t: strip_unicode(decode_entities(t)))
+    whole array (so a row's fields share one copy of the entity table).
+
+    ``raw_values`` (attribute values) are appended after the elements and
+    only decoded: their tags are not removed and their white space is kept.
+    """
+    bare = F.transform(elements_, lambda e: F.struct(F.regexp_replace(e, _ANY_TAG, "").alias("v"),
+                                                     F.lit(True).alias("strip")))
+    if raw_values:
+        extra = F.array(*[F.struct(v.alias("v"), F.lit(False).alias("strip")) for v in raw_values])
+        bare = F.concat(bare, extra)
+
+    def one(x: Column) -> Column:
+        decoded = decode_entities(x["v"])
+        return F.when(x["strip"], strip_unicode(decoded)).otherwise(decoded)
+
+    return F.transform(bare, one)
 
 
 # --- entities ---------------------------------------------------------------
@@ -226,16 +244,16 @@ def _after_amp(p: Column) -> Column:
         .when(cp.between(128, 159), F.lit(_CP1252).substr((cp - 127).cast("int"), F.lit(1)))
         .otherwise(F.decode(F.unhex(F.lpad(F.hex(cp), 8, "0")), "UTF-32"))
     )
-    table = F.lit(_NAMED)
-    pos = F.instr(table, F.concat(F.lit("\x01"), name, F.lit("\x02")))
-    named = F.substring_index(table.substr(pos + F.length(name) + 2, F.lit(64)), "\x01", 1)
+    # One reference to the table: the lookup pattern is built from the name
+    # (letters, digits and ';' only, so it needs no quoting).
+    found = F.regexp_substr(F.lit(_NAMED), F.concat(F.lit("(?<=\x01"), name, F.lit("\x02)[^\x01]*")))
 
     def rest(n: Column) -> Column:
         return p.substr(n + 1, F.lit(1 << 30))
 
     return (
         F.when(numeric_len > 0, F.concat(as_char, rest(numeric_len)))
-        .when((name != "") & (pos > 0), F.concat(named, rest(F.length(name))))
+        .when((name != "") & found.isNotNull(), F.concat(found, rest(F.length(name))))
         .otherwise(F.concat(F.lit("&"), p))
     )
 

@@ -72,14 +72,16 @@ def _building_raw(b: Column, p: SiteProfile) -> Column:
 
 def _building_parts(r: Column, p: SiteProfile) -> Column:
     metas = M.elements(r["col3"], "div", None, 6)
+    # Header fields first, then the station entries: one decoder for all.
+    own = F.array(r["name_el"], r["col1"], F.get(metas, 0), F.get(metas, 1))
+    station_els = M.elements(r["col2"], "div", p.station_text_class, 6)
     return F.struct(
         r["name_el"].alias("name_el"),
         r["col1"].alias("col1"),
         r["col2"].alias("col2"),
         r["col3"].alias("col3"),
-        M.texts(M.elements(r["col2"], "div", p.station_text_class, 6)).alias("station_texts"),
         metas.alias("metas"),
-        M.texts(F.array(r["name_el"], r["col1"], F.get(metas, 0), F.get(metas, 1))).alias("texts"),
+        M.texts(F.concat(own, station_els)).alias("texts"),
         F.transform(
             F.transform(r["units"], lambda u: _unit_raw(u, p)), lambda x: _unit_parts(x, p)
         ).alias("units"),
@@ -95,8 +97,8 @@ def _building(r: Column) -> Column:
         .when(r["col3"].isNull(), "missing_col3")
         .when(F.size(metas) < 2, "missing_meta")
     )
-    stations = F.filter(r["station_texts"], lambda s: s != "")
     t = r["texts"]
+    stations = F.filter(F.slice(t, 5, F.greatest(F.size(t) - 4, F.lit(0))), lambda s: s != "")
     return F.struct(
         F.get(t, 0).alias("property_name"),
         F.get(t, 1).alias("location"),
@@ -129,9 +131,10 @@ def _unit_parts(r: Column, p: SiteProfile) -> Column:
         F.get(F.filter(r["spans"], _with_class(getattr(p, cls))), 0)["el"].alias(name)
         for name, cls in _SPANS
     ]
-    texts = M.texts(F.array(*[s_ for s_ in spans], F.get(r["tds"], 2)))
+    # The six fields, the floor cell and the raw href: one decoder for all.
+    texts = M.texts(F.array(*[s_ for s_ in spans], F.get(r["tds"], 2)), [M.raw_attribute(r["link"], "href")])
     return F.struct(*spans, r["tds"].alias("tds"), r["link"].alias("link"),
-                    M.attribute(r["link"], "href").alias("href"), texts.alias("texts"))
+                    F.get(texts, len(_SPANS) + 1).alias("href"), texts.alias("texts"))
 
 
 def _unit(r: Column) -> Column:
