@@ -287,13 +287,14 @@ def building_entities(records: DataFrame, max_rounds: int = 100) -> DataFrame:
     edges = records.select(
         F.struct("property_name", "location").alias("node"), "url_key"
     ).distinct().checkpoint()
-    node_label = edges.groupBy("node").agg(F.min("url_key").alias("label"))
+    node_label = edges.groupBy("node").agg(F.min("url_key").alias("label")).cache()
     for i in range(max_rounds):
         key_label = edges.join(node_label, "node").groupBy("url_key").agg(F.min("label").alias("label"))
         new_label = edges.join(key_label, "url_key").groupBy("node").agg(F.min("label").alias("label"))
         new_label = new_label.checkpoint() if i % 3 == 2 else new_label.cache()
         old = node_label.withColumnRenamed("label", "_old")
         changed = new_label.join(old, "node").filter(F.col("label") != F.col("_old")).limit(1).count()
+        node_label.unpersist()
         node_label = new_label
         if changed == 0:
             break

@@ -77,7 +77,8 @@ def run_cycle(inp: Inputs, out: str) -> DataFrame:
     )
     kept = result.persist(StorageLevel.MEMORY_AND_DISK)
     ST.write_table(kept, os.path.join(out, "report"))
-    facts.unpersist()
+    for df in (facts, frontier, records, objects, worklist):
+        df.unpersist()
     return kept
 
 
