@@ -79,3 +79,39 @@ def test_streams_equal_batch_results(spark, data_dir, tmp_path):
         audit.page_outcomes(spark, root), out_cols)
     dedup = streams.stream_capture_dedup(spark, log, str(tmp_path / "d"))
     assert dedup.count() == dedup.select("capture_id").distinct().count() == audit.capture_log_dedup(spark, root).count()
+
+
+def test_windowed_and_keyed_streams_equal_batch(spark, data_dir, tmp_path):
+    from roomflow.operators import listings as L
+    from roomflow.operators import pages as P
+    from roomflow.plans import listings as LJ
+    from roomflow.plans.inputs import Inputs
+
+    root = f"{data_dir}/sf0.001"
+    log = str(tmp_path / "log")
+    os.makedirs(log)
+    _split_log(spark, root, log, 4)
+    for name in ("locations", "shard_lines"):
+        spark.read.parquet(f"{root}/{name}.parquet").coalesce(1).write.parquet(f"{tmp_path}/t-{name}")
+        os.rename(glob.glob(f"{tmp_path}/t-{name}/*.parquet")[0], f"{log}/{name}.parquet")
+
+    windows = streams.stream_block_rate_windows(spark, log, str(tmp_path / "w"))
+    caps = spark.read.parquet(f"{root}/captures.parquet").filter(~F.col("is_probe"))
+    flags = P.soft_block_flags(caps).dropDuplicates(["capture_id"])
+    batch = flags.groupBy("prefecture", "city", F.window("fetch_ts", "10 minutes").start.alias("window_start")).agg(
+        F.count(F.lit(1)).alias("n_fetches"), F.count_if("is_soft_block").alias("n_soft_block"),
+        F.count_if(F.col("http_status").between(400, 599)).alias("n_http_error"))
+    cols = ["prefecture", "city", "window_start", "n_fetches", "n_soft_block", "n_http_error"]
+    assert _rows(windows, cols) == _rows(batch, cols)
+
+    current = streams.stream_listings_current(spark, log, str(tmp_path / "c"))
+    expected = LJ.listings_current(spark, root, str(tmp_path / "cb"))
+    ccols = ["url_key", "first_seen", "last_seen", "n_records", "n_places", "prefecture", "monthly_rent"]
+    assert _rows(current, ccols) == _rows(expected, ccols)
+
+    new = streams.stream_new_listings(spark, log, str(tmp_path / "n"))
+    inp = Inputs(spark, root)
+    shard_keys = LJ.shard_records(inp).select("url_key").distinct()
+    expected_new = streams.first_capture_records(publishing.published_listings(inp), shard_keys)
+    ncols = ["url_key", "first_seen", "prefecture", "city", "capture_id"]
+    assert _rows(new, ncols) == _rows(expected_new, ncols)
