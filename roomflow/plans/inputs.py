@@ -39,7 +39,14 @@ class Inputs:
 
     @property
     def raw_captures(self) -> DataFrame:
-        return self._get("raw_captures", lambda: C.spread(T.read_captures(self.spark, self.root)))
+        """The capture log as stored (copies included)."""
+        return self._get("raw_captures", lambda: T.read_captures(self.spark, self.root))
+
+    @property
+    def pages(self) -> DataFrame:
+        """The capture log for jobs that parse page bodies, spread over the
+        cores when the table is small (see ``spread``)."""
+        return self._get("pages", lambda: C.spread(self.raw_captures))
 
     @property
     def locations(self) -> DataFrame:
@@ -48,7 +55,7 @@ class Inputs:
     @property
     def captures(self) -> DataFrame:
         """One row per capture_id, page bodies included."""
-        return self._get("captures", lambda: C.unique_captures(self.raw_captures))
+        return self._get("captures", lambda: C.unique_captures(self.pages))
 
     @property
     def keys(self) -> DataFrame:
@@ -60,7 +67,7 @@ class Inputs:
         """Per non-probe capture: class, records and abort facts."""
         return self._get(
             "facts",
-            lambda: P.unique_facts(P.page_facts(self.raw_captures, self.profile), P.FACT_COLUMNS),
+            lambda: P.unique_facts(P.page_facts(self.pages, self.profile), P.FACT_COLUMNS),
         )
 
     @property
@@ -69,7 +76,7 @@ class Inputs:
         cols = ["capture_id", "crawl_date", "prefecture", "city", "run_id", "fetch_seq", "page_count"]
         return self._get(
             "probes",
-            lambda: P.probe_counts(self.raw_captures, self.profile).select(*cols).dropDuplicates(["capture_id"]),
+            lambda: P.probe_counts(self.pages, self.profile).select(*cols).dropDuplicates(["capture_id"]),
         )
 
     @property

@@ -56,7 +56,7 @@ def unresolved_page_counts(spark: SparkSession, root: str) -> DataFrame:
     flags = inp.raw_captures.filter("is_probe").select(
         "capture_id", *LOCATION_KEY,
     ).dropDuplicates(["capture_id"])
-    blocked = P.soft_block_flags(inp.raw_captures.filter("is_probe"), inp.profile).select(
+    blocked = P.soft_block_flags(inp.pages.filter("is_probe"), inp.profile).select(
         "capture_id", "is_soft_block"
     ).dropDuplicates(["capture_id"])
     probes = flags.join(inp.probes.select("capture_id", "page_count"), "capture_id").join(blocked, "capture_id")

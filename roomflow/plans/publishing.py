@@ -62,7 +62,7 @@ def publish_records(captures: DataFrame, profile=None) -> DataFrame:
 
 def published_listings(inp: Inputs) -> DataFrame:
     """Records of the latest attempt with records of every page."""
-    return publish_records(inp.raw_captures, inp.profile)
+    return publish_records(inp.pages, inp.profile)
 
 
 def publish_listings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -74,7 +74,7 @@ def publish_listings(spark: SparkSession, root: str, out: str | None = None) ->
 
 def page_archive(inp: Inputs) -> DataFrame:
     """Each page's last attempt, page text exactly as captured."""
-    last = PUB.archived_pages(PUB.classified_pages(inp.raw_captures, inp.profile, keep_html=True), inp.profile)
+    last = PUB.archived_pages(PUB.classified_pages(inp.pages, inp.profile, keep_html=True), inp.profile)
     return last.select(
         *PAGE_KEY, archive_object_key(inp).alias("object_key"), "capture_id", "run_id", "fetch_ts", "html"
     )
