@@ -221,6 +221,11 @@ _CP1252 = "".join(_cp1252(n) for n in range(128, 160))
 _NAMED = "".join(f"\x01{name}\x02{char}" for name, char in html.entities.html5.items()) + "\x01"
 
 
+# Names HTML5 also accepts without ';' (the legacy ones), longest first, so
+# that "&copyx" reads as "©x" by the longest name that prefixes it.
+_LEGACY = "^(" + "|".join(sorted((n for n in html.entities.html5 if not n.endswith(";")),
+                                  key=lambda n: (-len(n), n))) + ")"
+
 # Longest reference head looked at: '#x' and 8 hex digits, or a 32-letter name.
 _HEAD = 40
 
@@ -228,25 +233,39 @@ _HEAD = 40
 def _after_amp(p: Column) -> Column:
     """Decode the reference at the start of ``p`` (the text after one '&').
 
-    Only a short head of ``p`` is searched; the rest is copied once."""
+    A short head of ``p`` is searched; only a numeric reference whose digits
+    run past the head (which always decodes to U+FFFD) is read on all of
+    ``p``.  The rest of ``p`` is copied once.
+    """
     head = p.substr(1, _HEAD)
-    dec = F.regexp_extract(head, r"^#([0-9]+)", 1)
-    hexd = F.regexp_extract(head, r"^#[xX]([0-9a-fA-F]+)", 1)
+    long_run = head.rlike(rf"^#[xX]?[0-9a-fA-F]{{{_HEAD - 3},}}")
+    src = F.when(long_run, p).otherwise(head)
+    dec = F.regexp_extract(src, r"^#([0-9]+)", 1)
+    hexd = F.regexp_extract(src, r"^#[xX]([0-9a-fA-F]+)", 1)
     name = F.regexp_extract(head, r"^([A-Za-z][A-Za-z0-9]*;?)", 1)
-    numeric_len = F.length(F.regexp_extract(head, r"^#(?:[xX][0-9a-fA-F]+|[0-9]+);?", 0))
+    numeric_len = F.length(F.regexp_extract(src, r"^#(?:[xX][0-9a-fA-F]+|[0-9]+);?", 0))
     digits = F.when(dec != "", dec).otherwise(hexd)
     too_long = F.length(F.ltrim(digits, F.lit("0"))) > 7
     cp = F.when(too_long, F.lit(-1).cast("long")).when(dec != "", dec.try_cast("long")).otherwise(
         F.conv(hexd, 16, 10).try_cast("long")
     )
+    # Control characters and noncharacters that a reference may not name
+    # decode to nothing, as Python's html.unescape does.
+    dropped = (
+        cp.between(1, 8) | (cp == 11) | cp.between(14, 31) | (cp == 127)
+        | cp.between(0xFDD0, 0xFDEF) | (F.pmod(cp, F.lit(0x10000)) >= 0xFFFE)
+    )
     as_char = (
         F.when((cp <= 0) | (cp > 0x10FFFF) | cp.between(0xD800, 0xDFFF), F.lit("\ufffd"))
         .when(cp.between(128, 159), F.lit(_CP1252).substr((cp - 127).cast("int"), F.lit(1)))
+        .when(dropped, F.lit(""))
         .otherwise(F.decode(F.unhex(F.lpad(F.hex(cp), 8, "0")), "UTF-32"))
     )
     # One reference to the table: the lookup pattern is built from the name
     # (letters, digits and ';' only, so it needs no quoting).
     found = F.regexp_substr(F.lit(_NAMED), F.concat(F.lit("(?<=\x01"), name, F.lit("\x02)[^\x01]*")))
+    legacy = F.regexp_extract(head, _LEGACY, 1)
+    legacy_char = F.regexp_substr(F.lit(_NAMED), F.concat(F.lit("(?<=\x01"), legacy, F.lit("\x02)[^\x01]*")))
 
     def rest(n: Column) -> Column:
         return p.substr(n + 1, F.lit(1 << 30))
@@ -254,6 +273,7 @@ def _after_amp(p: Column) -> Column:
     return (
         F.when(numeric_len > 0, F.concat(as_char, rest(numeric_len)))
         .when((name != "") & found.isNotNull(), F.concat(found, rest(F.length(name))))
+        .when(legacy != "", F.concat(legacy_char, rest(F.length(legacy))))
         .otherwise(F.concat(F.lit("&"), p))
     )
 
