@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomflow import schemas
@@ -43,3 +43,55 @@ def read_archive_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def read_shard_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "shard_lines")
+
+
+def seed_locations(spark: SparkSession, rows: list[tuple[str, str]]) -> DataFrame:
+    """A seed list built from (prefecture, city) pairs, for a crawl set up in
+    code rather than kept as a table."""
+    return spark.createDataFrame([(p, c, None) for p, c in rows], schemas.LOCATIONS)
+
+
+def _files_under(spark: SparkSession, root: str, name_glob: str, wholetext: bool) -> DataFrame:
+    return (
+        spark.read.option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", name_glob)
+        .text(root, wholetext=wholetext)
+    )
+
+
+def read_archive_files(spark: SparkSession, root: str, name_glob: str = "*.html.gz") -> DataFrame:
+    """An archive kept as one gzip file per page (the object store layout),
+    in the form of ``archive_pages``: object key relative to ``root``,
+    modification time and the whole decoded text of each file."""
+    base = root.rstrip("/") + "/"
+    df = _files_under(spark, root, name_glob, wholetext=True)
+    path = F.col("_metadata.file_path")
+    return df.select(
+        F.regexp_replace(path, r"^.*?" + _escape(base.split("://")[-1]), "").alias("object_key"),
+        F.col("_metadata.file_modification_time").alias("modified_ts"),
+        F.col("value").alias("html"),
+    )
+
+
+def read_shard_files(spark: SparkSession, root: str, name_glob: str = "page-*-part-*.jsonl.gz") -> DataFrame:
+    """Listing shards kept as gzip JSON-lines files, in the form of
+    ``shard_lines``: object key, 1-based line number and line text.
+
+    A gzip file is read whole by one task, in order, so the row order of
+    the file's task gives the line numbers."""
+    base = root.rstrip("/") + "/"
+    df = _files_under(spark, root, name_glob, wholetext=False).select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.monotonically_increasing_id().alias("_order"),
+        F.col("value").alias("line"),
+    )
+    w = Window.partitionBy("_path").orderBy("_order")
+    return df.select(
+        F.regexp_replace("_path", r"^.*?" + _escape(base.split("://")[-1]), "").alias("object_key"),
+        F.row_number().over(w).cast("int").alias("line_no"),
+        "line",
+    )
+
+
+def _escape(text: str) -> str:
+    return "".join("\\" + ch if ch in r".^$*+?{}[]\|()" else ch for ch in text)
