@@ -105,6 +105,23 @@ def publish_manifest(spark: SparkSession, root: str) -> DataFrame:
     return manifest(Inputs(spark, root))
 
 
+# Expected result of read_capture_archive in plain SQL over the archive table.
+READ_CAPTURE_ARCHIVE_SQL = r"""
+WITH k AS (
+  SELECT *,
+    regexp_extract(object_key, '^data/raw/heyanavi/crawl_date=([0-9]{4}-[0-9]{2}-[0-9]{2})/prefecture=([^/]*)/city=([^/]*)/html/page-([0-9]+)\.html\.gz$', 1) AS d,
+    regexp_extract(object_key, '^data/raw/heyanavi/crawl_date=[0-9]{4}-[0-9]{2}-[0-9]{2}/prefecture=([^/]*)/city=([^/]*)/html/page-([0-9]+)\.html\.gz$', 1) AS p,
+    regexp_extract(object_key, '^data/raw/heyanavi/crawl_date=[0-9]{4}-[0-9]{2}-[0-9]{2}/prefecture=[^/]*/city=([^/]*)/html/page-([0-9]+)\.html\.gz$', 1) AS c,
+    TRY_CAST(regexp_extract(object_key, '^data/raw/heyanavi/crawl_date=[0-9]{4}-[0-9]{2}-[0-9]{2}/prefecture=[^/]*/city=[^/]*/html/page-([0-9]+)\.html\.gz$', 1) AS INTEGER) AS n
+  FROM archive_pages)
+SELECT CAST(try_strptime(d, '%Y-%m-%d') AS DATE) AS crawl_date, p AS prefecture, c AS city, n AS listing_page,
+       CAST(0 AS BIGINT) AS run_id, CAST(1 AS BIGINT) AS fetch_seq, modified_ts AS fetch_ts,
+       false AS is_probe, CAST(NULL AS INTEGER) AS http_status, html
+FROM k
+WHERE d <> '' AND try_strptime(d, '%Y-%m-%d') IS NOT NULL AND n >= 1
+"""
+
+
 def read_capture_archive(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The older page archive in the capture form; unusable keys set aside."""
     inp = Inputs(spark, root)
@@ -175,6 +192,62 @@ def read_published_listings(spark: SparkSession, root: str, out: str | None = No
     )
 
 
+# The first failing check of every shard line in plain SQL (null when valid).
+_SHARD_REASON_SQL = r"""
+WITH l AS (
+  SELECT *,
+    regexp_matches(object_key, '^data/raw/heyanavi/crawl_date=[0-9]{4}-[0-9]{2}-[0-9]{2}/prefecture=[^/]*/city=[^/]*/page-[0-9]+-part-0000\.jsonl\.gz$')
+      AND try_strptime(regexp_extract(object_key, 'crawl_date=([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1), '%Y-%m-%d') IS NOT NULL AS good_key,
+    trim(line, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) = '' AS blank,
+    CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END AS is_object
+  FROM shard_lines),
+t AS (
+  SELECT *,
+    CASE WHEN is_object THEN line END AS j
+  FROM l),
+u AS (
+  SELECT *, json_type(j, '$.schema_version') AS t_version, json_type(j, '$.listing_page') AS t_page,
+         json_type(j, '$.stations') AS t_stations
+  FROM t),
+r AS (
+  SELECT *,
+    CASE
+      WHEN NOT good_key THEN 'bad_key'
+      WHEN blank THEN 'blank'
+      WHEN NOT is_object THEN 'not_json'
+      WHEN t_version IS NULL OR t_version NOT IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+           OR CAST(json_extract(j, '$.schema_version') AS DOUBLE) <> 2 THEN 'wrong_version'
+      WHEN list_bool_or([json_type(j, '$.' || f) IS NULL OR json_type(j, '$.' || f) = 'NULL'
+                         FOR f IN ['schema_version', 'source', 'crawl_ts', 'listing_page', 'property_name',
+                                   'location', 'stations', 'monthly_rent', 'management_fee', 'deposit',
+                                   'gratuity', 'apartment_floor', 'madori', 'menseki', 'building_age',
+                                   'building_type', 'url', 'url_key']]) THEN 'missing_field'
+      WHEN t_version NOT IN ('UBIGINT', 'BIGINT') OR t_page NOT IN ('UBIGINT', 'BIGINT')
+           OR t_stations <> 'ARRAY'
+           OR NOT COALESCE(list_bool_and([json_type(x) = 'VARCHAR' FOR x IN json_extract(j, '$.stations[*]')]), true)
+           OR list_bool_or([json_type(j, '$.' || f) <> 'VARCHAR'
+                            FOR f IN ['source', 'crawl_ts', 'property_name', 'location', 'monthly_rent',
+                                      'management_fee', 'deposit', 'gratuity', 'apartment_floor', 'madori',
+                                      'menseki', 'building_age', 'building_type', 'url', 'url_key']]) THEN 'bad_type'
+      WHEN sha1(json_extract_string(j, '$.url')) <> json_extract_string(j, '$.url_key') THEN 'url_key_mismatch'
+    END AS reason
+  FROM u)
+"""
+
+# Expected result of quarantined_shard_lines in plain SQL over the shard lines.
+QUARANTINED_SHARD_LINES_SQL = _SHARD_REASON_SQL + """
+SELECT object_key, line_no, reason, line FROM r WHERE reason IS NOT NULL
+"""
+
+# Expected result of shard_validation_summary in plain SQL over the shard lines.
+SHARD_VALIDATION_SUMMARY_SQL = _SHARD_REASON_SQL + r"""
+SELECT CAST(try_strptime(NULLIF(regexp_extract(object_key, '(?:^|/)crawl_date=([0-9]{4}-[0-9]{2}-[0-9]{2})(?:/|$)', 1), ''),
+                         '%Y-%m-%d') AS DATE) AS crawl_date,
+       COALESCE(reason, 'valid') AS result, COUNT(*) AS n_lines
+FROM r GROUP BY ALL
+"""
+
+
 def quarantined_shard_lines(spark: SparkSession, root: str) -> DataFrame:
     """Shard lines failing validation, with the first failing check."""
     return SH.quarantined_lines(_validated(spark, root))
