@@ -78,7 +78,9 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 def persist_and_write(df: DataFrame, writer) -> DataFrame:
     """Persist ``df``, hand it to ``writer`` and return it for further use,
-    so the rows written and the rows returned are computed once."""
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    so the rows written and the rows returned are computed once.  The copy
+    is kept on the executors' disks, not in their memory, so a session that
+    runs many jobs does not fill its heap; ``unpersist`` releases it."""
+    kept = df.persist(StorageLevel.DISK_ONLY)
     writer(kept)
     return kept

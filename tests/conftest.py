@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .appName("roomflow-tests")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "8g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
@@ -27,6 +28,12 @@ def spark(tmp_path_factory):
     yield s
 
 
+@pytest.fixture(autouse=True, scope="module")
+def _release_cached_tables(spark):
+    yield
+    spark.catalog.clearCache()
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     # The folder holding sf0.001, sf0.01 and sf0.1 (and odd) comes from the environment.
