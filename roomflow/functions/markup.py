@@ -195,11 +195,8 @@ def texts(elements_: Column, raw_values: list[Column] | None = None) -> Column:
         extra = F.array(*[F.struct(v.alias("v"), F.lit(False).alias("strip")) for v in raw_values])
         bare = F.concat(bare, extra)
 
-    def one(x: Column) -> Column:
-        decoded = decode_entities(x["v"])
-        return F.when(x["strip"], strip_unicode(decoded)).otherwise(decoded)
-
-    return F.transform(bare, one)
+    decoded = F.transform(bare, lambda x: F.struct(decode_entities(x["v"]).alias("d"), x["strip"].alias("strip")))
+    return F.transform(decoded, lambda y: F.when(y["strip"], strip_unicode(y["d"])).otherwise(y["d"]))
 
 
 # --- entities ---------------------------------------------------------------
@@ -221,10 +218,10 @@ _CP1252 = "".join(_cp1252(n) for n in range(128, 160))
 _NAMED = "".join(f"\x01{name}\x02{char}" for name, char in html.entities.html5.items()) + "\x01"
 
 
-# Names HTML5 also accepts without ';' (the legacy ones), longest first, so
-# that "&copyx" reads as "©x" by the longest name that prefixes it.
-_LEGACY = "^(" + "|".join(sorted((n for n in html.entities.html5 if not n.endswith(";")),
-                                  key=lambda n: (-len(n), n))) + ")"
+# Every HTML5 name, longest first: the longest name that prefixes the text
+# after '&' is the reference ("&notin;" whole, "&copyx" as "&copy" + "x"),
+# which is how Python's html.unescape reads it.
+_ANY_NAME = "^(" + "|".join(sorted(html.entities.html5, key=lambda n: (-len(n), n))) + ")"
 
 # Longest reference head looked at: '#x' and 8 hex digits, or a 32-letter name.
 _HEAD = 40
@@ -242,7 +239,7 @@ def _after_amp(p: Column) -> Column:
     src = F.when(long_run, p).otherwise(head)
     dec = F.regexp_extract(src, r"^#([0-9]+)", 1)
     hexd = F.regexp_extract(src, r"^#[xX]([0-9a-fA-F]+)", 1)
-    name = F.regexp_extract(head, r"^([A-Za-z][A-Za-z0-9]*;?)", 1)
+    name = F.regexp_extract(head, _ANY_NAME, 1)
     numeric_len = F.length(F.regexp_extract(src, r"^#(?:[xX][0-9a-fA-F]+|[0-9]+);?", 0))
     digits = F.when(dec != "", dec).otherwise(hexd)
     too_long = F.length(F.ltrim(digits, F.lit("0"))) > 7
@@ -263,17 +260,14 @@ def _after_amp(p: Column) -> Column:
     )
     # One reference to the table: the lookup pattern is built from the name
     # (letters, digits and ';' only, so it needs no quoting).
-    found = F.regexp_substr(F.lit(_NAMED), F.concat(F.lit("(?<=\x01"), name, F.lit("\x02)[^\x01]*")))
-    legacy = F.regexp_extract(head, _LEGACY, 1)
-    legacy_char = F.regexp_substr(F.lit(_NAMED), F.concat(F.lit("(?<=\x01"), legacy, F.lit("\x02)[^\x01]*")))
+    value = F.regexp_substr(F.lit(_NAMED), F.concat(F.lit("(?<=\x01"), name, F.lit("\x02)[^\x01]*")))
 
     def rest(n: Column) -> Column:
         return p.substr(n + 1, F.lit(1 << 30))
 
     return (
         F.when(numeric_len > 0, F.concat(as_char, rest(numeric_len)))
-        .when((name != "") & found.isNotNull(), F.concat(found, rest(F.length(name))))
-        .when(legacy != "", F.concat(legacy_char, rest(F.length(legacy))))
+        .when(name != "", F.concat(value, rest(F.length(name))))
         .otherwise(F.concat(F.lit("&"), p))
     )
 
