@@ -34,21 +34,22 @@ def seed_places(locations: DataFrame) -> DataFrame:
     return locations.select(*PLACE).distinct()
 
 
-def _checked_broadcast(small: DataFrame, limit: int, what: str) -> DataFrame:
-    n = small.limit(limit + 1).count()
-    if n > limit:
-        raise ValueError(f"{what} holds more than {limit} rows; it is broadcast to every task")
-    return F.broadcast(small)
+def _broadcast_if_small(small: DataFrame, limit: int) -> DataFrame:
+    """``small`` marked for broadcast when it holds at most ``limit`` rows
+    (counted, not estimated); otherwise left for a partitioned join."""
+    if small.limit(limit + 1).count() <= limit:
+        return F.broadcast(small)
+    return small
 
 
 def seed_dates(places: DataFrame, dates: DataFrame) -> DataFrame:
     """Every seed place on every date (the plan's row space).
 
-    ``dates`` has one column ``crawl_date``.  The seed list is small and
-    bounded (checked), so it is broadcast and the pairing runs where the
-    dates are.
+    ``dates`` has one column ``crawl_date``.  A seed list is small (checked),
+    so it is broadcast and the pairing runs where the dates are; a seed list
+    beyond the limit is paired without broadcasting.
     """
-    return dates.join(_checked_broadcast(places, SEED_PLACE_LIMIT, "The seed list"), how="cross")
+    return dates.join(_broadcast_if_small(places, SEED_PLACE_LIMIT), how="cross")
 
 
 def page_url(prefecture: Column, city: Column, page: Column, profile: SiteProfile = DEFAULT_PROFILE) -> Column:
