@@ -16,6 +16,12 @@ def _broadcastable(small: DataFrame, limit_rows: int) -> bool:
     return small.limit(limit_rows + 1).count() <= limit_rows
 
 
+def broadcast_if_small(small: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``small`` marked for broadcast when its counted rows fit the limit;
+    otherwise returned as is, for a partitioned join."""
+    return F.broadcast(small) if _broadcastable(small, limit_rows) else small
+
+
 def anti_join_small(
     big: DataFrame, small: DataFrame, keys: list[str], limit_rows: int = BROADCAST_ROW_LIMIT
 ) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from roomflow.operators import extract as X
 from roomflow.operators import publish as PUB
+from roomflow.operators.joins import broadcast_if_small
 from roomflow.plans.extraction import listings_from_pages
 from roomflow.plans.inputs import Inputs
 from roomflow.schemas import LISTING_COLUMNS, LOCATION_KEY, PAGE_KEY
@@ -172,7 +173,7 @@ def backfill_published_from_archive(spark: SparkSession, root: str, out: str | N
     path = os.path.join(_out(spark, out, "backfill"), inp.profile.output_root)
     rows = archive_listings(inp).withColumn("shard_key", shard_object_key(inp))
     existing = ST.written_partitions(spark, path)
-    fresh = rows.join(F.broadcast(existing), LOCATION_KEY, "left_anti")
+    fresh = rows.join(broadcast_if_small(existing), LOCATION_KEY, "left_anti")
     cols = ["shard_key"] + [c for c in rows.columns if c != "shard_key"]
     return ST.persist_and_write(fresh.select(*cols), lambda df: ST.write_listings(df, path))
 
