@@ -1,14 +1,14 @@
 """Near-duplicate documents by bottom-k sketches of their five-word shingles.
 
-One hash function orders all shingles; a document's sketch is its smallest 80.
+One hash function orders all shingles; a document's sketch is its smallest 64.
 Documents with equal shingle sets form a class first, and only one of each
 class goes on.  Sketches are then listed in inverted lists by runs of
 consecutive retained values.  Two sets that are 85 % alike always share such a
-run when both fit into their sketches, and miss one in less than a pair in a
+run when both fit into their sketches, and miss one in some two pairs of a
 million otherwise, while texts that merely quote the same passage seldom do.
 
 Short lists give all their pairs.  In long ones every document is compared
-with a few hubs, which already joins most of a large family; what is still
+with two hubs, which already joins most of a large family; what is still
 apart is compared block by block inside Python workers, which return only
 likely pairs.  Sketches of both sides estimate the similarity, and the full
 shingle sets decide.  So no list is cut off and no pair is skipped.
@@ -32,7 +32,7 @@ from roomflow.operators.components import connected_components
 from roomflow.operators.joins import semi_join_small
 
 SHINGLE = 5
-KEPT = 80  # values in a sketch
+KEPT = 64  # values in a sketch
 PERCENT = 85  # least similarity of linked documents
 _LIKELY = 0.66  # estimates below this are over four standard errors under 0.85
 _SHORT = 48  # lists up to this length give all their pairs
@@ -122,7 +122,7 @@ def _candidates(lists: DataFrame) -> DataFrame:
     pairs = short.join(other, "key").where(F.col("doc_id") < F.col("b")).where(_alike_in_size("n", "n_b")).select(F.col("doc_id").alias("a"), "b")
     place = F.struct(F.xxhash64("doc_id"), F.col("doc_id").alias("doc_id"))
     hubs = long.groupBy("key").agg(
-        F.array(F.min("doc_id"), F.max("doc_id"), F.min(place)["doc_id"], F.max(place)["doc_id"]).alias("hubs")
+        F.array(F.min("doc_id"), F.min(place)["doc_id"]).alias("hubs")
     )
     to_hubs = long.join(hubs, "key").select("doc_id", F.explode(F.array_distinct("hubs")).alias("hub")).where("doc_id != hub")
     return pairs.unionAll(to_hubs.select(F.least("doc_id", "hub"), F.greatest("doc_id", "hub"))).distinct()
@@ -209,9 +209,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     same = ["n", "sum_1", "sum_2"]
     classes = every.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("class_id"))
     members = tables.stored(every.select("doc_id", *same).join(classes, same, "left").select("doc_id", "n", F.coalesce("class_id", "doc_id").alias("class_id")), "copy-classes")
-    heads = tables.stored(
-        every.join(members.where("n > 0 and doc_id = class_id").select("doc_id"), "doc_id", "left_semi").select("doc_id", "n", "sketch"), "class-heads"
-    )
+    heads = semi_join_small(every.select("doc_id", "n", "sketch"), members.where("n > 0 and doc_id = class_id"), ["doc_id"])
     lists = tables.stored(_lists(heads), "inverted-lists")
     likely = tables.stored(_likely(_candidates(lists), heads), "likely-pairs")
     links = tables.stored(_confirmed(likely, docs), "links")
