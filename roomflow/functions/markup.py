@@ -31,15 +31,27 @@ from pyspark.sql import functions as F
 
 _WS = r"[ \t\n\f\r]"
 
+# Levels of same-tag nesting that an element's pattern balances.
+NESTING = 100
+
+# What stands in a tag after its name, up to the closing ">": a quoted value may hold a ">" itself.
+_ATTRS = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+# The same, taken step by step until what follows matches.
+_SOME_ATTRS = r"""(?:[^>=]|=\s*+(?:"[^"]*+"|'[^']*+')?+)*?"""
+
 # Comments, then script and style elements: one pass, so a comment opener
 # inside a script (or a script tag inside a comment) is read as the parser
 # reads it.  Each is replaced by an empty markup placeholder, which still
 # separates the text on either side as the original markup did.
-# The elements template, rt and rp hold text that is never part of an
-# element's text, so they go in the same pass.
 _NOISE = (
     r"(?is)<!--.*?(?:-->|\z)"
-    r"|<(script|style|template|rt|rp)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\z)"
+    rf"|<(script|style)(?=[\s/>]){_ATTRS}>.*?(?:</\1\s*>|\z)"
+)
+# The elements template, rt and rp may hold other elements, but their text is
+# never part of an element's text.  A reading left open ends with its ruby.
+_TEXTLESS = (
+    rf"(?is)<(rt|rp)(?=[\s/>]){_ATTRS}>.*?(?:</\1\s*>|(?=<(?:rt|rp)[\s/>]|</ruby\s*>)|\z)"
+    rf"|<template(?=[\s/>]){_ATTRS}>.*?(?:</template\s*>|\z)"
 )
 # A tag cut off by the end of the body.
 _CUT_TAG = r"<[A-Za-z/!?][^>]*\z"
@@ -47,7 +59,7 @@ _CUT_TAG = r"<[A-Za-z/!?][^>]*\z"
 _GAP_NEWLINE = r"(?<=>)[ \t\f\r]*\n[ \t\n\f\r]*(?=<)"
 _GAP_SPACE = r"(?<=>)[ \t\f\r]+(?=<)"
 # Any tag, declaration, placeholder or processing instruction.
-_ANY_TAG = r"</?[A-Za-z][^>]*>|<[!?][^>]*>"
+_ANY_TAG = rf"</?[A-Za-z]{_ATTRS}>|<[!?][^>]*>"
 # Unicode white space (as Python's str.strip sees it) at either end.
 _STRIP = r"(?U)\A[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
 
@@ -80,7 +92,7 @@ def _class_check(cls: str) -> str:
     """Lookahead inside an open tag: the class attribute holds token ``cls``."""
     c = rf"\Q{cls}\E"
     return (
-        rf"(?=[^>]*?\s(?i:class)\s*=\s*(?:"
+        rf"(?={_SOME_ATTRS}\s(?i:class)\s*=\s*(?:"
         rf"\"(?:[^\"]*?{_WS})?{c}(?=[ \t\n\f\r\"])"
         rf"|'(?:[^']*?{_WS})?{c}(?=[ \t\n\f\r'])"
         rf"|{c}(?=[ \t\n\f\r/>])))"
@@ -88,7 +100,7 @@ def _class_check(cls: str) -> str:
 
 
 @lru_cache(maxsize=None)
-def element_pattern(tag: str, cls: str | None = None, depth: int = 8) -> str:
+def element_pattern(tag: str, cls: str | None = None, depth: int = NESTING) -> str:
     """Pattern whose group 1 is each matching element's full markup.
 
     Same-tag nesting up to ``depth`` levels is balanced; a nested or outer
@@ -98,31 +110,31 @@ def element_pattern(tag: str, cls: str | None = None, depth: int = 8) -> str:
     other = rf"<(?!/?{name})"
     body = rf"(?:[^<]++|{other})*+"
     for _ in range(depth):
-        body = rf"(?:[^<]++|{other}|<{name}[^>]*+>{body}(?:</{name}\s*>|\z))*+"
+        body = rf"(?:[^<]++|{other}|<{name}{_ATTRS}>{body}(?:</{name}\s*>|\z))*+"
     check = _class_check(cls) if cls else ""
-    return rf"(?=(<{name}{check}[^>]*+>{body}(?:</{name}\s*>|\z)))"
+    return rf"(?=(<{name}{check}{_ATTRS}>{body}(?:</{name}\s*>|\z)))"
 
 
 @lru_cache(maxsize=None)
 def open_tag_pattern(tag: str, cls: str | None = None) -> str:
     """Pattern whose group 1 is the attribute text of each matching open tag."""
     check = _class_check(cls) if cls else ""
-    return rf"<{_name(tag)}{check}([^>]*)>"
+    return rf"<{_name(tag)}{check}({_ATTRS})>"
 
 
-def elements(fragment: Column, tag: str, cls: str | None = None, depth: int = 8) -> Column:
+def elements(fragment: Column, tag: str, cls: str | None = None, depth: int = NESTING) -> Column:
     """All ``tag`` elements (with class token ``cls``) in document order."""
     return F.regexp_extract_all(fragment, F.lit(element_pattern(tag, cls, depth)), 1)
 
 
-def first_element(fragment: Column, tag: str, cls: str | None = None, depth: int = 8) -> Column:
+def first_element(fragment: Column, tag: str, cls: str | None = None, depth: int = NESTING) -> Column:
     """The first matching element, or null when there is none (the search
     stops at the first match; an element's markup is never empty)."""
     found = F.regexp_extract(fragment, element_pattern(tag, cls, depth), 1)
     return F.when(found != "", found)
 
 
-_OWN_CLASS = r"""^<[A-Za-z][A-Za-z0-9]*[^>]*?\s(?i:class)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)"""
+_OWN_CLASS = rf"""^<[A-Za-z][A-Za-z0-9]*{_SOME_ATTRS}\s(?i:class)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)"""
 
 
 def class_tokens(element: Column) -> Column:
@@ -141,7 +153,7 @@ def count_open_tags(fragment: Column, tag: str) -> Column:
     return F.size(F.regexp_extract_all(fragment, F.lit(rf"<{_name(tag)}"), 0))
 
 
-_ANY_CLASS = r"""<(?i:span)(?=[\s/>])[^>]*?\s(?i:class)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)"""
+_ANY_CLASS = rf"""<(?i:span)(?=[\s/>]){_SOME_ATTRS}\s(?i:class)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)"""
 
 
 def span_class_tokens(fragment: Column) -> Column:
@@ -159,11 +171,12 @@ def open_tags(fragment: Column, tag: str, cls: str | None = None) -> Column:
 def raw_attribute(attrs: Column, name: str) -> Column:
     """Value of attribute ``name`` in an open tag's attribute text, as
     written (entities not decoded); null when the attribute is absent."""
-    n = rf"(?:^|{_WS})(?i:{name})\s*=\s*"
-    quoted_d = F.regexp_extract_all(attrs, F.lit(n + r'"([^"]*)"'), 1)
-    quoted_s = F.regexp_extract_all(attrs, F.lit(n + r"'([^']*)'"), 1)
-    bare = F.regexp_extract_all(attrs, F.lit(n + r"""([^\s"'=<>`]+)"""), 1)
-    return F.coalesce(F.get(quoted_d, 0), F.get(quoted_s, 0), F.get(bare, 0))
+    value = r"""(?:"([^"]*)"|'([^']*)'|([^\s>]*))"""
+    others = r"""(?:[^=]|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>][^\s>]*+)?+)*?"""
+    pattern = rf"""\A{others}(?:\A|(?<=[\s/"']))(?i:{name})(?![^\s=/>])(?:\s*=\s*{value})?"""
+    # At most one of the three groups holds text; an attribute without a value is empty.
+    parts = [F.regexp_extract(attrs, pattern, k) for k in (1, 2, 3)]
+    return F.when(attrs.rlike(pattern), F.concat(*parts))
 
 
 def attribute(attrs: Column, name: str) -> Column:
@@ -176,10 +189,14 @@ def strip_unicode(s: Column) -> Column:
     return F.regexp_replace(s, _STRIP, "")
 
 
+def _without_tags(element: Column) -> Column:
+    return F.regexp_replace(F.regexp_replace(element, _TEXTLESS, "<!>"), _ANY_TAG, "")
+
+
 def text(element: Column) -> Column:
     """Text of an element's markup: tags dropped, entities decoded once,
     Unicode white space trimmed."""
-    return strip_unicode(decode_entities(F.regexp_replace(element, _ANY_TAG, "")))
+    return strip_unicode(decode_entities(_without_tags(element)))
 
 
 def texts(elements_: Column, raw_values: list[Column] | None = None) -> Column:
@@ -189,7 +206,7 @@ def texts(elements_: Column, raw_values: list[Column] | None = None) -> Column:
     ``raw_values`` (attribute values) are appended after the elements and
     only decoded: their tags are not removed and their white space is kept.
     """
-    bare = F.transform(elements_, lambda e: F.struct(F.regexp_replace(e, _ANY_TAG, "").alias("v"),
+    bare = F.transform(elements_, lambda e: F.struct(_without_tags(e).alias("v"),
                                                      F.lit(True).alias("strip")))
     if raw_values:
         extra = F.array(*[F.struct(v.alias("v"), F.lit(False).alias("strip")) for v in raw_values])

@@ -35,7 +35,7 @@ _SPANS = (
 
 def page_title(clean: Column) -> Column:
     """Text of the first title element, or null."""
-    return M.text(M.first_element(clean, "title", None, 1))
+    return M.text(M.first_element(clean, "title"))
 
 
 def soft_block(title: Column, profile: SiteProfile = DEFAULT_PROFILE) -> Column:
@@ -45,8 +45,8 @@ def soft_block(title: Column, profile: SiteProfile = DEFAULT_PROFILE) -> Column:
 
 def pager_count(clean: Column, profile: SiteProfile = DEFAULT_PROFILE) -> Column:
     """Page count from the last item of the first pager; 1 when unreadable."""
-    pager = M.first_element(clean, "ol", profile.pager_class, 4)
-    last_li = F.try_element_at(M.elements(pager, "li", None, 4), F.lit(-1))
+    pager = M.first_element(clean, "ol", profile.pager_class)
+    last_li = F.try_element_at(M.elements(pager, "li"), F.lit(-1))
     txt = M.ascii_digits(M.text(last_li))
     value = F.when(txt.rlike(r"^[+-]?[0-9]+$"), txt.try_cast("int"))
     return F.coalesce(value, F.lit(1))
@@ -62,19 +62,19 @@ def readable() -> Column:
 
 def _building_raw(b: Column, p: SiteProfile) -> Column:
     return F.struct(
-        M.first_element(b, "div", p.title_class, 6).alias("name_el"),
-        M.first_element(b, "li", p.address_class, 3).alias("col1"),
-        M.first_element(b, "li", p.stations_class, 3).alias("col2"),
-        M.first_element(b, "li", p.meta_class, 3).alias("col3"),
-        M.elements(b, "tr", p.unit_class, 3).alias("units"),
+        M.first_element(b, "div", p.title_class).alias("name_el"),
+        M.first_element(b, "li", p.address_class).alias("col1"),
+        M.first_element(b, "li", p.stations_class).alias("col2"),
+        M.first_element(b, "li", p.meta_class).alias("col3"),
+        M.elements(b, "tr", p.unit_class).alias("units"),
     )
 
 
 def _building_parts(r: Column, p: SiteProfile) -> Column:
-    metas = M.elements(r["col3"], "div", None, 6)
+    metas = M.elements(r["col3"], "div")
     # Header fields first, then the station entries: one decoder for all.
     own = F.array(r["name_el"], r["col1"], F.get(metas, 0), F.get(metas, 1))
-    station_els = M.elements(r["col2"], "div", p.station_text_class, 6)
+    station_els = M.elements(r["col2"], "div", p.station_text_class)
     return F.struct(
         r["name_el"].alias("name_el"),
         r["col1"].alias("col1"),
@@ -112,11 +112,11 @@ def _building(r: Column) -> Column:
 
 def _unit_raw(u: Column, p: SiteProfile) -> Column:
     spans = F.transform(
-        M.elements(u, "span", None, 4), lambda s: F.struct(s.alias("el"), M.class_tokens(s).alias("cls"))
+        M.elements(u, "span"), lambda s: F.struct(s.alias("el"), M.class_tokens(s).alias("cls"))
     )
     return F.struct(
         spans.alias("spans"),
-        M.elements(u, "td", None, 3).alias("tds"),
+        M.elements(u, "td").alias("tds"),
         F.get(M.open_tags(u, "a", p.link_class), 0).alias("link"),
     )
 
@@ -208,7 +208,7 @@ def parse_pages(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> Dat
     )
     raw = F.when(
         ~F.col("is_soft_block"),
-        F.transform(M.elements(F.col("_clean"), "div", profile.building_class, 8),
+        F.transform(M.elements(F.col("_clean"), "div", profile.building_class),
                     lambda b: _building_raw(b, profile)),
     ).otherwise(F.array())
     staged = staged.withColumn("_b1", raw).drop("_clean", "html")
@@ -265,7 +265,7 @@ def _unit_status_only(f: Column, p: SiteProfile) -> Column:
         missing = ~F.array_contains(f["tokens"], getattr(p, cls))
         span_missing = missing if span_missing is None else (span_missing | missing)
     no_link = f["link"].isNull()
-    no_href = ~f["link"].rlike(r"(?:^|[ \t\n\f\r])(?i:href)\s*=")
+    no_href = M.raw_attribute(f["link"], "href").isNull()
     few_cells = f["n_td"] < 3
     status = (
         F.when(span_missing, "skip").when(no_link, "abort").when(no_href, "skip")
@@ -279,14 +279,14 @@ def _unit_status_only(f: Column, p: SiteProfile) -> Column:
 
 
 def _building_facts(b: Column, p: SiteProfile) -> Column:
-    col3 = M.first_element(b, "li", p.meta_class, 3)
+    col3 = M.first_element(b, "li", p.meta_class)
     return F.struct(
         M.has_open_tag(b, "div", p.title_class).alias("has_name"),
         M.has_open_tag(b, "li", p.address_class).alias("has_col1"),
         M.has_open_tag(b, "li", p.stations_class).alias("has_col2"),
         col3.isNotNull().alias("has_col3"),
         M.count_open_tags(col3, "div").alias("n_meta"),
-        F.transform(M.elements(b, "tr", p.unit_class, 3), lambda u: _unit_facts(u, p)).alias("units"),
+        F.transform(M.elements(b, "tr", p.unit_class), lambda u: _unit_facts(u, p)).alias("units"),
     )
 
 
@@ -308,11 +308,11 @@ def parse_structure(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) ->
     and white space need no work; ``buildings`` holds ``abort_reason`` and
     ``units`` (status, reason) only."""
     staged = pages.withColumn("_structure", M.clean_structure(F.col("html")))
-    title = M.text(M.clean_page(M.first_element(F.col("_structure"), "title", None, 1)))
+    title = M.text(M.clean_page(M.first_element(F.col("_structure"), "title")))
     staged = staged.withColumn("is_soft_block", soft_block(title, profile))
     facts = F.when(
         ~F.col("is_soft_block"),
-        F.transform(M.elements(F.col("_structure"), "div", profile.building_class, 8),
+        F.transform(M.elements(F.col("_structure"), "div", profile.building_class),
                     lambda b: _building_facts(b, profile)),
     ).otherwise(F.array())
     staged = staged.withColumn("_facts", facts).drop("_structure", "html")

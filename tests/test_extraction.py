@@ -108,3 +108,39 @@ def test_upper_case_and_single_quoted_building_tags(spark):
     html = PG.page().replace('<div id="b2" class="featured cassetteitem">', "<DIV CLASS='cassetteitem  x'>")
     got = [(r.building_pos, r.unit_pos) for r in records(spark, html)]
     assert got == [(0, 0), (0, 1), (1, 0)]
+
+
+def _deep(tag, content, levels=50):
+    return f"<{tag}>" * levels + content + f"</{tag}>" * levels
+
+
+# Legal or tolerated markup that must not change which listings are read.
+LENIENT = {
+    "deep_divs": lambda h: h.replace('<div class="cassetteitem">', '<div class="cassetteitem">' + _deep("div", "x"), 1),
+    "deep_rent": lambda h: h.replace("5.5万円", _deep("span", "5.5万円"), 1),
+    "deep_cells": lambda h: h.replace("<td></td>", "<td><table>" + _deep("td", "") + "</table></td>", 1),
+    "angle_in_value": lambda h: h.replace("青葉ハイツ", '<img alt="a > b" src=\'>\'>青葉ハイツ', 1),
+    "open_reading": lambda h: h.replace("青葉ハイツ", "<ruby>青葉<rt>あおば</ruby>ハイツ", 1),
+    "template": lambda h: h.replace("<body>", "<body><template>", 1) + "</template>",
+}
+
+
+@pytest.mark.parametrize("name", sorted(LENIENT))
+def test_lenient_markup_keeps_all_listings(spark, name):
+    plain = PG.page()
+    html = LENIENT[name](plain)
+    assert html != plain
+    key = lambda r: (r.building_pos, r.unit_pos, r.property_name, r.monthly_rent, r.url)
+    assert [key(r) for r in records(spark, html)] == [key(r) for r in records(spark, plain)]
+    df = PG.frame(spark, [PG.capture(1, html)])
+    assert P.page_facts(df).first().n_records == len(records(spark, html))
+
+
+@pytest.mark.parametrize("tag, href", [
+    ("<a class=js-cassette_link_href href=/u?bc=1&c=2>x</a>", "/u?bc=1&c=2"),
+    ("<a class='js-cassette_link_href' title=\"no href='/b'\" href='/a'>x</a>", "/a"),
+    ('<a class="js-cassette_link_href" href>x</a>', ""),
+])
+def test_links_as_written(spark, tag, href):
+    found = [r for r in records(spark, PG.page(link2=tag)) if (r.building_pos, r.unit_pos) == (0, 1)]
+    assert [r.url for r in found] == ["https://heyanavi.example" + href]
