@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from roomflow.functions import numeric as N
 from roomflow.schemas import RECORD_COLUMNS
-from roomflow.session import checkpoint_dir
+from roomflow.operators.components import connected_components
+from roomflow.session import scratch_path
 
 PLACE = ["prefecture", "city"]
 CURRENT_FIELDS = [
@@ -274,36 +275,28 @@ def top_rent_per_area(current: DataFrame, numeric: DataFrame, k: int = 10, fan_o
     return final.select(*PLACE, F.col("rank").cast("int"), "url_key", "yen_per_m2", "rent_yen", "area_m2")
 
 
-def building_entities(records: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Connected components of (property_name, location) nodes linked by
-    shared listings, labelled by the smallest url_key in the component.
+def building_entities(records: DataFrame) -> DataFrame:
+    """Buildings, as (property_name, location) pairs, that share listings with
+    each other, also through others in between; labelled by the smallest
+    url_key among them.
 
-    The graph is kept bipartite (node -- url_key), so no pairs of nodes are
-    ever formed; labels are propagated as minima in both directions until
-    they stop changing.  Lineage is cut every few rounds with a checkpoint
-    in the session's checkpoint folder.
+    Each pair links its smallest url_key with its others, so no two pairs are
+    ever joined with each other.
     """
-    checkpoint_dir(records.sparkSession)
-    edges = records.select(
-        F.struct("property_name", "location").alias("node"), "url_key"
-    ).distinct().checkpoint()
-    node_label = edges.groupBy("node").agg(F.min("url_key").alias("label")).cache()
-    for i in range(max_rounds):
-        key_label = edges.join(node_label, "node").groupBy("url_key").agg(F.min("label").alias("label"))
-        new_label = edges.join(key_label, "url_key").groupBy("node").agg(F.min("label").alias("label"))
-        new_label = new_label.checkpoint() if i % 3 == 2 else new_label.cache()
-        old = node_label.withColumnRenamed("label", "_old")
-        changed = new_label.join(old, "node").filter(F.col("label") != F.col("_old")).limit(1).count()
-        node_label.unpersist()
-        node_label = new_label
-        if changed == 0:
-            break
-    sizes = edges.join(node_label, "node").groupBy("label").agg(
-        F.countDistinct("node").cast("int").alias("n_nodes"),
-        F.countDistinct("url_key").alias("n_listings"),
+    node = ["property_name", "location"]
+    edges = records.select(*node, "url_key").distinct()
+    path = scratch_path(records.sparkSession, "building-links")
+    edges.write.parquet(path)
+    edges = records.sparkSession.read.schema(edges.schema).parquet(path)
+    first = edges.groupBy(*node).agg(F.min("url_key").alias("first_key"))
+    same = [edges[c].eqNullSafe(first[c]) for c in node]
+    groups = connected_components(edges.join(first, same).select(F.col("first_key").alias("a"), F.col("url_key").alias("b")))
+    labelled = (
+        edges.join(groups.withColumnRenamed("node", "url_key"), "url_key", "left")
+        .select(*node, "url_key", F.coalesce("component", "url_key").alias("entity_key"))
     )
-    return node_label.join(sizes, "label").select(
-        F.col("node.property_name").alias("property_name"),
-        F.col("node.location").alias("location"),
-        F.col("label").alias("entity_key"), "n_nodes", "n_listings",
+    sizes = labelled.groupBy("entity_key").agg(
+        F.countDistinct(F.struct(*node)).cast("int").alias("n_nodes"),
+        F.countDistinct("url_key").alias("n_listings"),
     )
+    return labelled.select(*node, "entity_key").distinct().join(sizes, "entity_key").select(*node, "entity_key", "n_nodes", "n_listings")

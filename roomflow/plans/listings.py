@@ -73,11 +73,12 @@ def cross_place_listings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_listings_approx(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate distinct listings per place and crawl date (HyperLogLog++,
-    relative standard deviation 1%)."""
+    """Approximate distinct listings per place and crawl date, within 5 %: theta
+    sketches of 16,384 entries count smaller groups exactly, larger ones with
+    a standard error under 1 %."""
     return all_records(Inputs(spark, root)).groupBy(*LOCATION_KEY).agg(
         F.count(F.lit(1)).alias("n_records"),
-        F.approx_count_distinct("url_key", 0.01).alias("approx_listings"),
+        F.theta_sketch_estimate(F.theta_sketch_agg("url_key", 14)).alias("approx_listings"),
     )
 
 

@@ -17,7 +17,7 @@ def _key_pattern(profile: SiteProfile) -> str:
     root = profile.output_root.replace(".", r"\.")
     return (
         rf"^{root}/crawl_date=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/prefecture=([^/]*)/city=([^/]*)"
-        r"/html/page-([0-9]+)\.html\.gz$"
+        r"/html/page-([0-9]+)\.html\.gz\z"
     )
 
 

@@ -32,7 +32,7 @@ def _key_pattern(profile: SiteProfile) -> str:
     root = profile.output_root.replace(".", r"\.")
     return (
         rf"^{root}/crawl_date=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/prefecture=([^/]*)/city=([^/]*)"
-        r"/page-([0-9]+)-part-0000\.jsonl\.gz$"
+        r"/page-([0-9]+)-part-0000\.jsonl\.gz\z"
     )
 
 
@@ -75,6 +75,10 @@ def validate_lines(lines: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) ->
         missing = missing | f.isNull() | F.is_variant_null(f)
     bad_type = ~_type(v, "schema_version").isin("BIGINT") | ~_type(v, "listing_page").isin("BIGINT")
     bad_type = bad_type | ~_type(v, "stations").isin("ARRAY<STRING>", "ARRAY<VOID>")
+    texts = F.try_variant_get(v, "$.stations", "array<variant>")
+    bad_type = bad_type | F.exists(texts, lambda t: F.coalesce(F.schema_of_variant(t) != "STRING", F.lit(True)))
+    # A page number that no INT column holds is of the wrong type, too.
+    bad_type = bad_type | F.try_variant_get(v, "$.listing_page", "int").isNull()
     for name in _STRING_FIELDS:
         bad_type = bad_type | (_type(v, name) != "STRING")
     url = F.try_variant_get(v, "$.url", "string")
@@ -98,7 +102,7 @@ def published_records(validated: DataFrame) -> DataFrame:
     fields = []
     for name in RECORD_COLUMNS:
         if name in _INTEGER_FIELDS:
-            fields.append(F.variant_get(v, f"$.{name}", "int").alias(name))
+            fields.append(F.try_variant_get(v, f"$.{name}", "int").alias(name))
         elif name == "stations":
             fields.append(F.variant_get(v, "$.stations", "array<string>").alias(name))
         else:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from roomflow.schemas import LOCATION_KEY, RECORD, RECORD_COLUMNS
 
@@ -64,8 +65,16 @@ def write_archive(pages: DataFrame, path: str) -> None:
     )
 
 
+def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table partitioned by place and date; place names stay text, also all-digit ones."""
+    reader = spark.read.option("basePath", path)
+    names = {"prefecture", "city"}
+    fields = [StructField(f.name, StringType()) if f.name in names else f for f in reader.parquet(path).schema]
+    return reader.schema(StructType(fields)).parquet(path)
+
+
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.option("basePath", path).parquet(path)
+    return read_partitioned(spark, path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

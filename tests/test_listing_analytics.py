@@ -83,3 +83,13 @@ def test_top_rent_per_area(spark, case):
         for i, (neg, k, rent, a) in enumerate(sorted(xs)[:10], 1):
             exp.append(dict(prefecture=p, city=c, rank=i, url_key=k, yen_per_m2=-neg, rent_yen=rent, area_m2=a))
     _same(listings.top_rent_per_area(spark, root), exp, list(exp[0].keys()))
+
+
+def test_a_long_chain_of_buildings_is_one_entity(spark):
+    from roomflow.operators.listings import building_entities
+
+    # Building i shares one listing with building i + 1; the last one stands alone.
+    rows = [(f"b{i}", None if i == 7 else "x", f"k{k:04d}") for i in range(1000) for k in (i, i + 1)] + [("alone", "x", "z")]
+    found = building_entities(spark.createDataFrame(rows, "property_name string, location string, url_key string")).collect()
+    assert {(r.entity_key, r.n_nodes, r.n_listings) for r in found} == {("k0000", 1000, 1001), ("z", 1, 1)}
+    assert len(found) == 1001

@@ -65,3 +65,24 @@ def test_validation_matches(spark, data_dir, sf, tmp_path):
         obj = json.loads(by_key[(r.object_key, r.line_no)])
         for f in RECORD_COLUMNS:
             assert r[f] == obj[f]
+
+
+# Lines invented for this test, each wrong in one way.
+@pytest.mark.parametrize("change, key_end, expected", [
+    ({}, "", None),
+    ({}, "\n", "bad_key"),
+    ({"stations": ["a", None]}, "", "bad_type"),
+    ({"stations": [None]}, "", "bad_type"),
+    ({"stations": []}, "", None),
+    ({"listing_page": 3_000_000_000}, "", "bad_type"),
+])
+def test_single_faults(spark, change, key_end, expected):
+    from roomflow.sources import shards
+
+    record = {c: "x" for c in RECORD_COLUMNS} | {"schema_version": 2, "listing_page": 1, "stations": ["a"], "url": "u"}
+    record["url_key"] = hashlib.sha1(b"u").hexdigest()
+    key = "data/raw/heyanavi/crawl_date=2025-01-02/prefecture=p/city=c/page-000001-part-0000.jsonl.gz" + key_end
+    lines = spark.createDataFrame([(key, 1, json.dumps(record | change))], "object_key string, line_no int, line string")
+    checked = shards.validate_lines(lines)
+    assert checked.first().reason == expected
+    assert shards.published_records(checked).count() == (expected is None)
