@@ -36,6 +36,7 @@ _PAIRED_FROM = 8  # both words of a counted pair occur at least this often
 _EXACT_WORDS = 1_000_000  # most common words whose exact counts are broadcast
 _END = np.uint64(0x5851F42D4C957F2D)  # the end token; also stands before the first word
 _PAIR = np.uint64(0xD6E8FEB86659FD93)
+_LEVEL = np.uint64(0x9E3779B97F4A7C15)
 LEVELS = [1]
 while LEVELS[-1] < 1 << 50:
     LEVELS.append(max(LEVELS[-1] + 1, int(LEVELS[-1] * 1.25)))
@@ -49,17 +50,27 @@ class Filter:
     blocks: np.ndarray  # one row of 64 kB per block
 
     def _bits(self, keys: np.ndarray, level: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        h = words.mix(keys + level.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        h = words.mix(keys + level.astype(np.uint64) * _LEVEL)
         a, b = h & np.uint64(0xFFFFFFFF), (h >> np.uint64(32)) | np.uint64(1)
         bit = (a[:, None] + b[:, None] * np.arange(_PROBES, dtype=np.uint64)) % np.uint64(_BLOCK_BITS)
         return block_of(keys, len(self.blocks))[:, None], (bit >> np.uint64(3)).astype(np.int64), np.uint8(1) << (bit & np.uint64(7)).astype(np.uint8)
 
     def level(self, keys: np.ndarray) -> np.ndarray:
-        """Highest level of each key, 0 if absent, by bisection over the levels."""
-        low, high = np.zeros(len(keys), np.int64), np.full(len(keys), len(LEVELS) - 2)
-        first = self._has(keys, np.ones(len(keys), np.int64))
-        high[~first] = 0
-        low[first] = 1
+        """Highest level of each key, 0 if absent.
+
+        Most n-grams are rare, so levels are doubled until one is missing; the
+        gap below it is then bisected.
+        """
+        last = len(LEVELS) - 2
+        low = self._has(keys, np.ones(len(keys), np.int64)).astype(np.int64)
+        high = low.copy()
+        rising = np.flatnonzero(low)
+        while rising.size:
+            tried = np.minimum(2 * low[rising], last)
+            there = self._has(keys[rising], tried)
+            high[rising] = np.where(there, tried, tried - 1)
+            low[rising[there]] = tried[there]
+            rising = rising[there & (tried < last)]
         while (open_ := np.flatnonzero(low < high)).size:
             middle = (low[open_] + high[open_] + 1) // 2
             there = self._has(keys[open_], middle)
@@ -68,8 +79,20 @@ class Filter:
         return low
 
     def _has(self, keys: np.ndarray, level: np.ndarray) -> np.ndarray:
-        block, byte, bit = self._bits(keys, level)
-        return ((self.blocks[block, byte] & bit) != 0).all(axis=1)
+        """Whether all bits of each key at its level are set; keys drop out at the first missing one."""
+        h = words.mix(keys + level.astype(np.uint64) * _LEVEL)
+        bit, step = h & np.uint64(0xFFFFFFFF), (h >> np.uint64(32)) | np.uint64(1)
+        start = block_of(keys, len(self.blocks)) * (_BLOCK_BITS // 8)
+        flat, left = self.blocks.reshape(-1), np.arange(len(keys))
+        for _ in range(_PROBES):
+            inside = bit & np.uint64(_BLOCK_BITS - 1)
+            byte = flat[start + (inside >> np.uint64(3)).astype(np.int64)]
+            there = (byte >> (inside & np.uint64(7)).astype(np.uint8)) & np.uint8(1) != 0
+            left, start, step = left[there], start[there], step[there]
+            bit = bit[there] + step
+        found = np.zeros(len(keys), bool)
+        found[left] = True
+        return found
 
 
 def block_of(keys: np.ndarray, blocks: int) -> np.ndarray:
