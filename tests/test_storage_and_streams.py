@@ -6,6 +6,7 @@ import json
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from roomflow.plans import audit, publishing, streams
@@ -115,3 +116,61 @@ def test_windowed_and_keyed_streams_equal_batch(spark, data_dir, tmp_path):
     expected_new = streams.first_capture_records(publishing.published_listings(inp), shard_keys)
     ncols = ["url_key", "first_seen", "prefecture", "city", "capture_id"]
     assert _rows(new, ncols) == _rows(expected_new, ncols)
+
+
+def _log_folder(spark, root, folder):
+    """A folder with the side tables that the keyed streams read next to the log."""
+    os.makedirs(folder)
+    for name in ("locations", "shard_lines"):
+        spark.read.parquet(f"{root}/{name}.parquet").coalesce(1).write.parquet(f"{folder}-{name}")
+        os.rename(glob.glob(f"{folder}-{name}/*.parquet")[0], f"{folder}/{name}.parquet")
+
+
+def _late_empty_attempts(spark, root, log):
+    """Made-up log: a page with listings, then twenty earlier empty attempts that arrive late.
+
+    Returns a folder holding the same log as one table."""
+    caps = spark.read.parquet(f"{root}/captures.parquet")
+    good = caps.where("not is_probe").orderBy(F.length("html").desc_nulls_last(), "capture_id").limit(1)
+    good = spark.createDataFrame(good.withColumn("fetch_seq", F.lit(100).cast(caps.schema["fetch_seq"].dataType)).collect(), caps.schema)
+    late = good.crossJoin(spark.range(1, 21)).select(
+        *[
+            {
+                "capture_id": (F.col("id") + 10**9),
+                "fetch_seq": F.col("id"),
+                "fetch_ts": F.col("fetch_ts") - F.expr("interval 1 hour") + F.make_dt_interval(secs=F.col("id")),
+                "html": F.lit("<html></html>"),
+            }.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name)
+            for f in caps.schema
+        ]
+    )
+    for i, rows in enumerate((good, late, good.unionAll(late))):
+        rows.coalesce(1).write.parquet(f"{log}-rows{i}")
+    for i in range(2):
+        os.rename(glob.glob(f"{log}-rows{i}/*.parquet")[0], f"{log}/captures-{i}.parquet")
+        os.utime(f"{log}/captures-{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+    _log_folder(spark, root, f"{log}-whole")
+    os.rename(glob.glob(f"{log}-rows2/*.parquet")[0], f"{log}-whole/captures.parquet")
+    return f"{log}-whole"
+
+
+def test_late_attempts_and_a_stop_between_writes(spark, data_dir, tmp_path, monkeypatch):
+    root, log = f"{data_dir}/sf0.001", str(tmp_path / "log")
+    _log_folder(spark, root, log)
+    whole = _late_empty_attempts(spark, root, log)
+    assert publishing.publish_listings(spark, whole, str(tmp_path / "batch")).count() == 0
+
+    write, calls = streams._Published.write, []
+
+    def stopped(self, new, touched):
+        calls.append(new.count())
+        if len(calls) == 2:
+            raise RuntimeError("stopped between the two writes")
+        write(self, new, touched)
+
+    monkeypatch.setattr(streams._Published, "write", stopped)
+    with pytest.raises(Exception, match="stopped between"):
+        streams.stream_new_listings(spark, log, str(tmp_path / "n"))
+    assert calls[0] > 0 and calls[1] == 0
+    assert streams.stream_new_listings(spark, log, str(tmp_path / "n")).count() == 0
+    assert streams._Published(spark, str(tmp_path / "n")).read().count() == 0
