@@ -29,8 +29,8 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest id."""
-    groups = tables.stored(near_duplicates.near_duplicates(docs).where("doc_id != component_id").select("doc_id"), "repeated")
+    """One document of each group of near-duplicates (80 % alike or more): the one with the smallest id."""
+    groups = tables.stored(near_duplicates.near_duplicates(docs, 80).where("doc_id != component_id").select("doc_id"), "repeated")
     return anti_join_small(docs, groups, ["doc_id"])
 
 

@@ -3,9 +3,10 @@
 One hash function orders all shingles; a document's sketch is its smallest 64.
 Documents with equal shingle sets form a class first, and only one of each
 class goes on.  Sketches are then listed in inverted lists by runs of
-consecutive retained values.  Two sets that are 85 % alike always share such a
-run when both fit into their sketches, and miss one in some two pairs of a
-million otherwise, while texts that merely quote the same passage seldom do.
+consecutive retained values.  How long a run is follows from the least
+similarity asked for: sets that reach it always share a run when both fit into
+their sketches, and miss one in at most five pairs of a million otherwise, while
+texts that merely quote the same passage seldom do.
 
 Short lists give all their pairs.  In long ones every document is compared
 with two hubs, which already joins most of a large family; what is still
@@ -19,6 +20,7 @@ nothing; a text of fewer than five words has its whole sequence as shingle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,13 +35,47 @@ from roomflow.operators.joins import semi_join_small
 
 SHINGLE = 5
 KEPT = 64  # values in a sketch
-PERCENT = 85  # least similarity of linked documents
-_LIKELY = 0.66  # estimates below this are over four standard errors under 0.85
+PERCENT = 85  # least similarity of linked documents, unless another is asked for
+_MISSED = 5e-6  # most pairs at the least similarity that may lack a shared run
+_ERRORS = 4.25  # standard errors that an estimate may lie under the least similarity
 _SHORT = 48  # lists up to this length give all their pairs
 _BLOCK = 400  # documents compared at a time in longer ones
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
+def missed(percent: int, size: int) -> float:
+    """The chance that sets this much alike share no run of ``size`` in their sketches."""
+    share, ending = percent / 100, [1.0] + [0.0] * (size - 1)  # by length of the run so far
+    for _ in range(KEPT):
+        ending = [(1 - share) * sum(ending), *(share * x for x in ending[:-1])]
+    return sum(ending)
+
+
+def run_sizes(percent: int) -> dict[int, tuple[int, int | None]]:
+    """Lengths of the runs to list, each with the least and most shingles of the sets it is for.
+
+    Of u shingles in two sets, d at most are not shared; these cut the others
+    into d + 1 stretches, so one has (u - d) / (d + 1) or more.  Sets without
+    any difference are copies and need no runs.
+    """
+    longest = max(r for r in range(1, KEPT) if r == 1 or missed(percent, r) <= _MISSED)
+    sure, size = {}, longest
+    for u in range(2 * KEPT, 0, -1):
+        if d := u * (100 - percent) // 100:
+            sure[u] = size = min(size, -(-(u - d) // (d + 1)))
+    found = {}
+    for size in sorted(set(sure.values())):
+        unions = [u for u, s in sure.items() if s == size]
+        found[size] = (max(size, -(-min(unions) * percent // 100)), None if size == sure[2 * KEPT] else max(unions))
+    return found
+
+
+def least_estimate(percent: int) -> float:
+    """The least similarity of two sketches from which their full sets are compared."""
+    share = percent / 100
+    return share - _ERRORS * math.sqrt(share * (1 - share) / KEPT)
+
+
 def shingles(hashes: np.ndarray) -> np.ndarray:
     """Sorted distinct shingle hashes of one document's word hashes."""
     if len(hashes) >= SHINGLE:
@@ -89,37 +125,28 @@ def sketches(docs: DataFrame) -> DataFrame:
     return _shingled(docs, "n long, sum_1 long, sum_2 long, sketch array<long>", columns)
 
 
-def _lists(heads: DataFrame) -> DataFrame:
-    """Inverted lists with several documents: ``key``, ``doc_id``, ``n`` and the list's ``length``.
-
-    A set of u shingles in which at most 15 % differ has a run of three
-    shared neighbours, of four from u = 14 on, and of five from u = 20 on.
-    """
+def _lists(heads: DataFrame, percent: int) -> DataFrame:
+    """Inverted lists with several documents: ``key``, ``doc_id``, ``n`` and the list's ``length``."""
     runs = lambda size: F.transform(
         F.sequence(F.lit(1), F.size("sketch") - size + 1), lambda i: F.xxhash64(F.slice("sketch", i, size))
     )
     none = F.array().cast("array<long>")
-    keys = F.array_distinct(
-        F.concat(
-            F.when(F.col("n").between(3, 15), runs(3)).otherwise(none),
-            F.when(F.col("n").between(14, 24), runs(4)).otherwise(none),
-            F.when(F.col("n") >= 20, runs(5)).otherwise(none),
-        )
-    )
+    inside = lambda least, most: F.col("n") >= least if most is None else F.col("n").between(least, most)
+    keys = F.array_distinct(F.concat(*[F.when(inside(*n), runs(size)).otherwise(none) for size, n in run_sizes(percent).items()]))
     postings = heads.select(F.explode(keys).alias("key"), "doc_id", "n")
     lengths = postings.groupBy("key").agg(F.count("*").alias("length")).where("length > 1")
     return postings.join(lengths, "key")
 
 
-def _alike_in_size(a: str, b: str) -> F.Column:
-    return F.least(a, b) * 100 >= F.greatest(a, b) * PERCENT
+def _alike_in_size(a: str, b: str, percent: int) -> F.Column:
+    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
-def _candidates(lists: DataFrame) -> DataFrame:
+def _candidates(lists: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of short lists, and of long lists' documents with their hubs."""
     short, long = lists.where(F.col("length") <= _SHORT), lists.where(F.col("length") > _SHORT)
     other = short.select("key", F.col("doc_id").alias("b"), F.col("n").alias("n_b"))
-    pairs = short.join(other, "key").where(F.col("doc_id") < F.col("b")).where(_alike_in_size("n", "n_b")).select(F.col("doc_id").alias("a"), "b")
+    pairs = short.join(other, "key").where(F.col("doc_id") < F.col("b")).where(_alike_in_size("n", "n_b", percent)).select(F.col("doc_id").alias("a"), "b")
     place = F.struct(F.xxhash64("doc_id"), F.col("doc_id").alias("doc_id"))
     hubs = long.groupBy("key").agg(
         F.array(F.min("doc_id"), F.min(place)["doc_id"]).alias("hubs")
@@ -128,10 +155,10 @@ def _candidates(lists: DataFrame) -> DataFrame:
     return pairs.unionAll(to_hubs.select(F.least("doc_id", "hub"), F.greatest("doc_id", "hub"))).distinct()
 
 
-def _likely(pairs: DataFrame, heads: DataFrame) -> DataFrame:
+def _likely(pairs: DataFrame, heads: DataFrame, percent: int) -> DataFrame:
     """Pairs whose sketches suggest enough similarity."""
     side = lambda s: heads.select(F.col("doc_id").alias(s), F.col("n").alias(f"n_{s}"), F.col("sketch").alias(f"sketch_{s}"))
-    joined = pairs.join(side("a"), "a").join(side("b"), "b").where(_alike_in_size("n_a", "n_b"))
+    joined = pairs.join(side("a"), "a").join(side("b"), "b").where(_alike_in_size("n_a", "n_b", percent))
     # Both sketches hold every value of their set up to the smaller of their largest values.
     limit = F.least(F.when(F.col("n_a") > KEPT, F.element_at("sketch_a", -1)), F.when(F.col("n_b") > KEPT, F.element_at("sketch_b", -1)))
     upto = lambda c: F.when(F.col("limit").isNull(), F.size(c)).otherwise(F.size(F.filter(c, lambda x: x <= F.col("limit"))))
@@ -139,12 +166,12 @@ def _likely(pairs: DataFrame, heads: DataFrame) -> DataFrame:
     return (
         joined.withColumn("limit", limit)
         .withColumn("shared", shared)
-        .where(F.col("shared") >= _LIKELY * (upto("sketch_a") + upto("sketch_b") - F.col("shared")))
+        .where(F.col("shared") >= least_estimate(percent) * (upto("sketch_a") + upto("sketch_b") - F.col("shared")))
         .select("a", "b")
     )
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Pairs whose full shingle sets are similar enough."""
     needed = pairs.select(F.col("a").alias("doc_id")).unionAll(pairs.select("b")).distinct()
     sets = tables.stored(
@@ -157,12 +184,12 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
         pairs.join(side("a"), "a")
         .join(side("b"), "b")
         .select("a", "b", shared.alias("shared"), (F.size("set_a") + F.size("set_b")).alias("sizes"))
-        .where(F.col("shared") * 100 >= (F.col("sizes") - F.col("shared")) * PERCENT)
+        .where(F.col("shared") * 100 >= (F.col("sizes") - F.col("shared")) * percent)
         .select("a", "b")
     )
 
 
-def _blocks(lists: DataFrame, heads: DataFrame, found: DataFrame) -> DataFrame:
+def _blocks(lists: DataFrame, heads: DataFrame, found: DataFrame, percent: int) -> DataFrame:
     """Likely pairs of long lists whose documents are still in different components."""
     label = found.select(F.col("node").alias("doc_id"), "component")
     long = lists.where(F.col("length") > _SHORT).join(label, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
@@ -179,6 +206,8 @@ def _blocks(lists: DataFrame, heads: DataFrame, found: DataFrame) -> DataFrame:
         .select("key", "pair.i", "pair.j", "block", "doc_id", "component", "n", "sketch", "keys")
     )
 
+    likely = least_estimate(percent)
+
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         key, i, j = group[["key", "i", "j"]].iloc[0]
         left, right = group[group.block == i], group[group.block == j]
@@ -194,7 +223,7 @@ def _blocks(lists: DataFrame, heads: DataFrame, found: DataFrame) -> DataFrame:
             place = np.minimum(np.searchsorted(own, flat), len(own) - 1)
             shared = np.bincount(owner[own[place] == flat], minlength=len(ids))
             union = np.bincount(owner[inside], minlength=len(ids)) + np.searchsorted(own, limit, side="right") - shared
-            fits = (shared >= _LIKELY * union) & (parts != row.component) & (np.minimum(sizes, row.n) * 100 >= np.maximum(sizes, row.n) * PERCENT)
+            fits = (shared >= likely * union) & (parts != row.component) & (np.minimum(sizes, row.n) * 100 >= np.maximum(sizes, row.n) * percent)
             mine = set(row.keys)
             # A pair meets in several lists; the one with the least key reports it.
             out += [(min(row.doc_id, ids[k]), max(row.doc_id, ids[k])) for k in np.flatnonzero(fits) if min(mine & keys[k]) == key]
@@ -203,20 +232,23 @@ def _blocks(lists: DataFrame, heads: DataFrame, found: DataFrame) -> DataFrame:
     return rows.groupBy("key", "i", "j").applyInPandas(compare, "a long, b long").distinct()
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """``doc_id`` (an integer), ``n_shingles`` and ``component_id``, the smallest id linked with the document."""
+def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """``doc_id`` (an integer), ``n_shingles`` and ``component_id``, the smallest id linked with the document.
+
+    Documents are linked if ``percent`` (50 to 99) of the shingles in either are in both.
+    """
     every = tables.stored(sketches(docs), "sketches")
     same = ["n", "sum_1", "sum_2"]
     classes = every.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("class_id"))
     members = tables.stored(every.select("doc_id", *same).join(classes, same, "left").select("doc_id", "n", F.coalesce("class_id", "doc_id").alias("class_id")), "copy-classes")
     heads = semi_join_small(every.select("doc_id", "n", "sketch"), members.where("n > 0 and doc_id = class_id"), ["doc_id"])
-    lists = tables.stored(_lists(heads), "inverted-lists")
-    likely = tables.stored(_likely(_candidates(lists), heads), "likely-pairs")
-    links = tables.stored(_confirmed(likely, docs), "links")
+    lists = tables.stored(_lists(heads, percent), "inverted-lists")
+    likely = tables.stored(_likely(_candidates(lists, percent), heads, percent), "likely-pairs")
+    links = tables.stored(_confirmed(likely, docs, percent), "links")
     found = connected_components(links)
-    rest = tables.stored(_blocks(lists, heads, found), "likely-pairs-of-long-lists")
+    rest = tables.stored(_blocks(lists, heads, found, percent), "likely-pairs-of-long-lists")
     if not rest.isEmpty():
-        more = tables.stored(_confirmed(rest, docs), "links-of-long-lists")
+        more = tables.stored(_confirmed(rest, docs, percent), "links-of-long-lists")
         found = connected_components(links.unionAll(more))
     return (
         members.join(found.select(F.col("node").alias("class_id"), "component"), "class_id", "left")
@@ -226,5 +258,5 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Group near-duplicate documents and mark the one of each group to keep."""
-    found = near_duplicates(tables.read(spark, root, "documents"))
+    found = near_duplicates(tables.read(spark, root, "documents"), 85)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))

@@ -90,6 +90,22 @@ def test_near_duplicates_equal_all_pairs(docs, none):
     assert near_duplicates.near_duplicates(none).count() == 0
 
 
+def test_pipeline_drops_copies_that_are_80_percent_alike(spark):
+    import corpus_pipeline
+
+    # Pairs of made-up texts of many lengths, each as little alike as still counts, and one pair below that.
+    rows, extra = [], []
+    for k, size in enumerate([4, 5, 8, 12, 15, 16, 20, 24, 40, 60, 80, 200, 400]):
+        text = [f"t{k}x{i}" for i in range(size + 4)]
+        more = [f"t{k}y{i}" for i in range(size // 4)]
+        rows += [(2 * k, " ".join(text)), (2 * k + 1, " ".join(text + more))]
+        extra.append(2 * k)
+    text = [f"z{i}" for i in range(104)]
+    rows += [(100, " ".join(text)), (101, " ".join([*text, *(f"q{i}" for i in range(26))]))]
+    left = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r.doc_id for r in left.collect()) == [*extra, 100, 101]
+
+
 def test_large_family_of_near_copies_is_one_group(spark, monkeypatch):
     # Each copy changes a word of its own, so no two shingle sets are equal.
     base = [f"a{i}" for i in range(200)]
