@@ -69,7 +69,8 @@ def anchors(docs: DataFrame, items: DataFrame) -> DataFrame:
     """For every window of every item, its word that is rarest in the training text.
 
     One row per chosen place in an item: ``term``, ``item_id``, the item's
-    words around it (``item_words``, with the place at index ``item_at``) and
+    words around it (``item_words``, with the place at index ``item_at``), where
+    in these the windows start that chose the place (``starts``, from 1) and
     how many words in a row make a match (``needed``).
     """
     placed = items.select("item_id", "words", F.posexplode("words").alias("at", "word")).withColumn("term", F.lower("word"))
@@ -86,14 +87,15 @@ def anchors(docs: DataFrame, items: DataFrame) -> DataFrame:
         .groupBy("item", "start")
         .agg(F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "term", "at")).alias("rarest"))
         .where("rarest.count > 0")
-        .select("item", "rarest.term", "rarest.at")
-        .distinct()
+        .groupBy("item", "rarest.term", "rarest.at")
+        .agg(F.collect_set("start").alias("starts"))
     )
     return chosen.join(items.withColumn("item", key).dropDuplicates(["item"]), "item").select(
         "term",
         "item_id",
         _around(F.col("words"), F.col("at")).alias("item_words"),
         F.least("at", F.lit(WINDOW - 1)).alias("item_at"),
+        F.transform("starts", lambda s: (s - F.greatest(F.col("at") - WINDOW + 1, F.lit(0)) + 1).cast("int")).alias("starts"),
         F.least(F.size("words"), F.lit(WINDOW)).alias("needed"),
     )
 
@@ -123,15 +125,16 @@ def matches(index: DataFrame, chosen: DataFrame) -> DataFrame:
     """Places where an item's anchor meets its surroundings in a document.
 
     ``first`` and ``last`` bound the agreeing words; ``exact`` tells whether
-    they hold a whole window, and ``close`` whether the ten item words around
-    the anchor all stand within nine words of it, in any order.
+    they hold a whole window, and ``close`` whether all words of a window that
+    chose the anchor stand within nine words of it, in any order.
     """
-    inner = F.slice("item_words", F.greatest(F.col("item_at") - 3, F.lit(1)), WINDOW)
+    absent = F.array_except("item_words", "near")
+    close = F.exists("starts", lambda s: ~F.arrays_overlap(F.slice("item_words", s, WINDOW), absent))
     return (
         index.withColumn("near", _lowered(F.col("near")))
         .join(chosen, "term")
         .where(F.get("near", F.col("near_at")) == F.get("item_words", F.col("item_at")))
-        .select("doc_id", "item_id", "at", "needed", _in_a_row(-1).alias("left"), _in_a_row(1).alias("right"), (F.size(F.array_except(inner, "near")) == 0).alias("close"))
+        .select("doc_id", "item_id", "at", "needed", _in_a_row(-1).alias("left"), _in_a_row(1).alias("right"), close.alias("close"))
         .withColumn("exact", F.col("left") + F.col("right") + 1 >= F.col("needed"))
         .where("exact or close")
         .select("doc_id", "item_id", (F.col("at") - F.col("left")).alias("first"), (F.col("at") + F.col("right")).alias("last"), "exact", "close")

@@ -138,6 +138,25 @@ def test_benchmark_windows_equal_a_scan(spark, docs, none):
     assert contamination.contamination(docs, benchmark.where("false")).count() == 0
 
 
+def test_reordered_windows_are_close_wherever_their_rarest_word_stands(spark):
+    # Made-up texts. Every word but the rarest one also stands in documents 10 to 12.
+    common = [f"c{i}" for i in range(24)]
+    others = [(i, " ".join(f"{w} -" for w in common)) for i in range(10, 13)]
+    for at in (0, 5, 9):
+        item = [*common[:at], "rare", *common[at : 9]]
+        benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+        mixed, partly = item[::-1], [w for w in item if w not in (item[0 if at else 1], item[-1 if at < 9 else -2])]
+        docs = spark.createDataFrame([(0, " ".join(mixed)), (1, " ".join(partly[::-1])), *others], "doc_id long, text string")
+        found = contamination.contamination(docs, benchmark).where("n_close > 0").collect()
+        assert [r.doc_id for r in found] == [0]
+    # The rarest word ends a longer item: its last window counts, not the words next to it alone.
+    item = [*common[:14], "rare"]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    docs = spark.createDataFrame([(0, " ".join(item[:4:-1])), (1, " ".join(item[:9:-1])), *others], "doc_id long, text string")
+    found = {r.doc_id: r.n_close for r in contamination.contamination(docs, benchmark).collect()}
+    assert found.get(0) == 1 and not found.get(1)
+
+
 def test_word_scores_equal_plain_counts(docs, monkeypatch):
     monkeypatch.setattr(language_model, "_EXACT_WORDS", 3)  # most words then meet their counts in the join
     training = docs.where("doc_id % 2 = 0")
