@@ -37,7 +37,6 @@ SHINGLE = 5
 KEPT = 64  # values in a sketch
 PERCENT = 85  # least similarity of linked documents, unless another is asked for
 _MISSED = 5e-6  # most pairs at the least similarity that may lack a shared run
-_ERRORS = 4.25  # standard errors that an estimate may lie under the least similarity
 _SHORT = 48  # lists up to this length give all their pairs
 _BLOCK = 400  # documents compared at a time in longer ones
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -71,9 +70,15 @@ def run_sizes(percent: int) -> dict[int, tuple[int, int | None]]:
 
 
 def least_estimate(percent: int) -> float:
-    """The least similarity of two sketches from which their full sets are compared."""
-    share = percent / 100
-    return share - _ERRORS * math.sqrt(share * (1 - share) / KEPT)
+    """The least similarity of two sketches from which their full sets are compared.
+
+    Sets that are alike enough fall below it far more seldom than they lack a shared run.
+    """
+    share, k, below = percent / 100, 0, (1 - percent / 100) ** KEPT
+    while below <= _MISSED / 20:
+        k += 1
+        below += math.comb(KEPT, k) * share**k * (1 - share) ** (KEPT - k)
+    return k / KEPT
 
 
 def shingles(hashes: np.ndarray) -> np.ndarray:

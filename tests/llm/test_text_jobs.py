@@ -106,6 +106,14 @@ def test_pipeline_drops_copies_that_are_80_percent_alike(spark):
     assert sorted(r.doc_id for r in left.collect()) == [*extra, 100, 101]
 
 
+def test_estimates_lose_fewer_pairs_than_missing_runs():
+    for percent in (80, 85):
+        share, least = percent / 100, near_duplicates.least_estimate(percent) * near_duplicates.KEPT
+        chance = lambda k: math.comb(near_duplicates.KEPT, k) * share**k * (1 - share) ** (near_duplicates.KEPT - k)
+        longest = max(near_duplicates.run_sizes(percent))
+        assert sum(map(chance, range(math.ceil(least)))) < near_duplicates.missed(percent, longest) < 5e-6
+
+
 def test_large_family_of_near_copies_is_one_group(spark, monkeypatch):
     # Each copy changes a word of its own, so no two shingle sets are equal.
     base = [f"a{i}" for i in range(200)]
