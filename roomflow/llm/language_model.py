@@ -11,7 +11,7 @@ the filter that is broadcast.  Its size follows the number of entries up to
 A word's probability mixes its share after the word before with its share in
 the whole text.  The weight depends on how common the word before is, and is
 fitted by expectation maximisation on training text with each counted place
-left out.  Word pairs are counted if both words are common enough to matter.
+left out.
 
 Null and empty texts consist of the end token alone.
 """
@@ -32,7 +32,6 @@ BITS_PER_ENTRY = 16
 MOST_BYTES = 256 << 20
 _BLOCK_BITS = 1 << 19
 _PROBES = 5
-_PAIRED_FROM = 8  # both words of a counted pair occur at least this often
 _EXACT_WORDS = 1_000_000  # most common words whose exact counts are broadcast
 _END = np.uint64(0x5851F42D4C957F2D)  # the end token; also stands before the first word
 _PAIR = np.uint64(0xD6E8FEB86659FD93)
@@ -223,19 +222,7 @@ def train(docs: DataFrame, counts: DataFrame, fitted_on: int = 400) -> Model:
     spark = docs.sparkSession
     singles = _filter(counts)
     total = counts.agg(F.sum("count").alias("n"), F.count("*").alias("v")).first()
-    shared = tables.share(spark, singles)
-    least = int(np.searchsorted(LEVELS, _PAIRED_FROM, side="right"))
-
-    def common_pairs(column: pa.Array) -> np.ndarray:
-        tokens, rows = _tokens(column)
-        found, at = np.unique(tokens, return_inverse=True)
-        often = (shared.value.level(found) >= least)[at]
-        before, pair = _pairs(tokens, rows)
-        first = np.concatenate((often[-1:], often[:-1]))
-        first[rows[:-1]] = True
-        return pair[often & first]
-
-    pairs = _filter(tables.stored(_counted(docs, common_pairs), "pair-counts"))
+    pairs = _filter(tables.stored(_counted(docs, lambda c: _pairs(*_tokens(c))[1]), "pair-counts"))
     model = Model(singles, pairs, total.n or 0, total.v or 0, np.full(len(LEVELS), 0.2))
     sample = [r.text for r in docs.select("text").where("length(text) < 20000").orderBy(F.xxhash64("text")).limit(fitted_on).collect()]
     level, after, overall = model.shares(*_tokens(pa.array(sample, pa.string())), less=1)

@@ -4,6 +4,8 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -179,11 +181,15 @@ def test_word_scores_equal_plain_counts(docs, monkeypatch):
         assert r.score < 0
 
 
+def test_pairs_of_rare_words_are_counted(docs):
+    model = language_model.train(docs, language_model.word_counts(docs))
+    tokens, rows = language_model._tokens(pa.array(TEXTS, pa.string()))
+    assert (model.pairs.level(language_model._pairs(tokens, rows)[1]) > 0).all()
+
+
 def test_filter_finds_every_count_level(spark):
     rows = [(i * 7919, 1 + i % 50) for i in range(5000)]
     counts = spark.createDataFrame(rows, "key long, count long")
-    import numpy as np
-
     got = language_model._filter(counts).level(np.array([k for k, _ in rows], np.uint64))
     assert (got >= np.searchsorted(language_model.LEVELS, [c for _, c in rows], side="right")).mean() == 1
 
