@@ -10,8 +10,9 @@ the filter that is broadcast.  Its size follows the number of entries up to
 
 A word's probability mixes its share after the word before with its share in
 the whole text.  The weight depends on how common the word before is, and is
-fitted by expectation maximisation on training text with each counted place
-left out.
+fitted by expectation maximisation on all training texts with each counted
+place left out.  A token enters the fit only through three count levels, so the
+texts are read once and summed up by these.
 
 Null and empty texts consist of the end token alone.
 """
@@ -189,25 +190,30 @@ class Model:
     distinct: int
     weights: np.ndarray  # of the pair's share, by level of the word before
 
-    def shares(self, tokens: np.ndarray, rows: np.ndarray, less: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per token: level of the word before, share after it, share overall.
-        ``less``: counts are lowered by this much, for text that was counted."""
+    def levels(self, tokens: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Count levels per token: of the word before, of both together, of the token."""
         found, at = np.unique(tokens, return_inverse=True)
         level = self.singles.level(found)[at]
         before, pair = _pairs(tokens, rows)
         before_level = np.concatenate((level[-1:], level[:-1]))
         before_level[rows[:-1]] = self.singles.level(np.array([_END]))[0]
         both = np.flatnonzero((level > 0) & (before_level > 0))
-        together = np.zeros(len(tokens))
+        together = np.zeros(len(tokens), np.int64)
         found, at = np.unique(pair[both], return_inverse=True)
-        together[both] = _MIDDLE[self.pairs.level(found)][at]
-        after = np.maximum(together - less, 0) / np.maximum(_MIDDLE[before_level] - less, 1)
+        together[both] = self.pairs.level(found)[at]
+        return before_level, together, level
+
+    def shares(self, before: np.ndarray, together: np.ndarray, level: np.ndarray, less: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """Share after the word before and share overall, for tokens of these levels.
+        ``less``: counts are lowered by this much, for text that was counted."""
+        after = np.maximum(_MIDDLE[together] - less, 0) / np.maximum(_MIDDLE[before] - less, 1)
         overall = (np.maximum(_MIDDLE[level] - less, 0) + 1) / (self.tokens + self.distinct + 1)
-        return before_level, np.minimum(after, 1), overall
+        return np.minimum(after, 1), overall
 
     def log10(self, tokens: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        level, after, overall = self.shares(tokens, rows)
-        weight = self.weights[level]
+        levels = self.levels(tokens, rows)
+        after, overall = self.shares(*levels)
+        weight = self.weights[levels[0]]
         return np.log10(weight * after + (1 - weight) * overall)
 
 
@@ -217,20 +223,22 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return tables.stored(_counted(docs, lambda c: _tokens(c)[0]), "word-counts")
 
 
-def train(docs: DataFrame, counts: DataFrame, fitted_on: int = 400) -> Model:
-    """Build the model; ``fitted_on`` documents, chosen by a hash, set the mixing weights."""
-    spark = docs.sparkSession
+def train(docs: DataFrame, counts: DataFrame) -> Model:
+    """Build the model and fit its mixing weights, both on all texts."""
     singles = _filter(counts)
     total = counts.agg(F.sum("count").alias("n"), F.count("*").alias("v")).first()
     pairs = _filter(tables.stored(_counted(docs, lambda c: _pairs(*_tokens(c))[1]), "pair-counts"))
     model = Model(singles, pairs, total.n or 0, total.v or 0, np.full(len(LEVELS), 0.2))
-    sample = [r.text for r in docs.select("text").where("length(text) < 20000").orderBy(F.xxhash64("text")).limit(fitted_on).collect()]
-    level, after, overall = model.shares(*_tokens(pa.array(sample, pa.string())), less=1)
-    weights = model.weights.copy()
+    shared, shape = tables.share(docs.sparkSession, model), (len(LEVELS),) * 3
+    alike = _counted(docs, lambda c: np.ravel_multi_index(shared.value.levels(*_tokens(c)), shape)).toArrow()
+    code, count = (alike[c].to_numpy() for c in ("key", "count"))
+    levels = np.unravel_index(code, shape)
+    after, overall = model.shares(*levels, less=1)
+    level, weights = levels[0], model.weights.copy()
     for _ in range(12):
         part = weights[level] * after
-        part = part / (part + (1 - weights[level]) * overall)
-        weights = (np.bincount(level, part, len(weights)) + 0.2) / (np.bincount(level, minlength=len(weights)) + 2)
+        part = count * part / (part + (1 - weights[level]) * overall)
+        weights = (np.bincount(level, part, len(weights)) + 0.2) / (np.bincount(level, count, len(weights)) + 2)
     return Model(singles, pairs, model.tokens, model.distinct, np.clip(weights, 1e-4, 0.999))
 
 

@@ -187,6 +187,13 @@ def test_pairs_of_rare_words_are_counted(docs):
     assert (model.pairs.level(language_model._pairs(tokens, rows)[1]) > 0).all()
 
 
+def test_long_texts_count_in_the_mixing_weights(spark):
+    # Made-up text in which each word always follows the same one.
+    long = spark.createDataFrame([(i, "some words stand here in turn " * 1_000) for i in range(3)], "doc_id long, text string")
+    model = language_model.train(long, language_model.word_counts(long))
+    assert model.weights[model.singles.level(language_model._tokens(pa.array(["some words"]))[0][:2])].min() > 0.9
+
+
 def test_filter_finds_every_count_level(spark):
     rows = [(i * 7919, 1 + i % 50) for i in range(5000)]
     counts = spark.createDataFrame(rows, "key long, count long")
