@@ -5,8 +5,9 @@ Counts are quantised to levels that grow by a quarter; an n-gram of level q is
 entered once for every level up to q, so its count is found by probing levels
 until one is missing.  All entries of an n-gram lie in one 64 kB block: blocks
 are filled where their n-grams meet after a shuffle, and together they make
-the filter that is broadcast.  Its size follows the number of entries up to
-``MOST_BYTES``; a larger corpus gets fewer bits per entry, never fewer entries.
+the filter.  Its size follows the number of entries.  It is filled and broadcast
+in ranges of up to ``MOST_BYTES``, and of a filter with several ranges a worker
+holds one at a time.
 
 A word's probability mixes its share after the word before with its share in
 the whole text.  The weight depends on how common the word before is, and is
@@ -24,13 +25,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomflow.llm import tables, words
 
 BITS_PER_ENTRY = 16
-MOST_BYTES = 256 << 20
+MOST_BYTES = 256 << 20  # of a filter in memory at a time
 _BLOCK_BITS = 1 << 19
 _PROBES = 5
 _EXACT_WORDS = 1_000_000  # most common words whose exact counts are broadcast
@@ -46,14 +48,20 @@ _MIDDLE = np.concatenate(([0.0], np.sqrt(LEVELS[:-1] * (LEVELS[1:] - 1.0))))
 
 
 @dataclass(frozen=True)
-class Filter:
+class Range:
+    """Consecutive blocks of a filter, from block ``first`` of ``total`` on."""
+
     blocks: np.ndarray  # one row of 64 kB per block
+    first: int
+    total: int
 
-    def _bits(self, keys: np.ndarray, level: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    @staticmethod
+    def bits(keys: np.ndarray, level: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Byte in the block and bit in the byte, for every probe of each key."""
         h = words.mix(keys + level.astype(np.uint64) * _LEVEL)
         a, b = h & np.uint64(0xFFFFFFFF), (h >> np.uint64(32)) | np.uint64(1)
         bit = (a[:, None] + b[:, None] * np.arange(_PROBES, dtype=np.uint64)) % np.uint64(_BLOCK_BITS)
-        return block_of(keys, len(self.blocks))[:, None], (bit >> np.uint64(3)).astype(np.int64), np.uint8(1) << (bit & np.uint64(7)).astype(np.uint8)
+        return (bit >> np.uint64(3)).astype(np.int64), np.uint8(1) << (bit & np.uint64(7)).astype(np.uint8)
 
     def level(self, keys: np.ndarray) -> np.ndarray:
         """Highest level of each key, 0 if absent.
@@ -82,7 +90,7 @@ class Filter:
         """Whether all bits of each key at its level are set; keys drop out at the first missing one."""
         h = words.mix(keys + level.astype(np.uint64) * _LEVEL)
         bit, step = h & np.uint64(0xFFFFFFFF), (h >> np.uint64(32)) | np.uint64(1)
-        start = block_of(keys, len(self.blocks)) * (_BLOCK_BITS // 8)
+        start = (block_of(keys, self.total) - self.first) * (_BLOCK_BITS // 8)
         flat, left = self.blocks.reshape(-1), np.arange(len(keys))
         for _ in range(_PROBES):
             inside = bit & np.uint64(_BLOCK_BITS - 1)
@@ -95,6 +103,24 @@ class Filter:
         return found
 
 
+@dataclass(frozen=True)
+class Filter:
+    ranges: list[Broadcast]
+    size: int  # blocks per range
+    total: int
+
+    def level(self, keys: np.ndarray) -> np.ndarray:
+        """Highest level of each key, 0 if absent."""
+        if len(self.ranges) == 1:
+            return self.ranges[0].value.level(keys)
+        owner, found = block_of(keys, self.total) // self.size, np.zeros(len(keys), np.int64)
+        for k in np.unique(owner).tolist():
+            here = owner == k
+            found[here] = self.ranges[k].value.level(keys[here])
+            vars(self.ranges[k]).pop("_value", None)  # frees the memory; ``value`` reads the range again
+        return found
+
+
 def block_of(keys: np.ndarray, blocks: int) -> np.ndarray:
     return ((words.mix(keys ^ _PAIR) >> np.uint64(33)) % np.uint64(blocks)).astype(np.int64)
 
@@ -148,8 +174,8 @@ def _filter(counts: DataFrame) -> Filter:
     spark = counts.sparkSession
     level = sum((F.col("count") >= int(x)).cast("int") for x in LEVELS[:40].tolist())
     entries = counts.agg(F.sum(level)).first()[0] or 1  # of very common words, some more; they are few
-    blocks = int(min(-(-entries * BITS_PER_ENTRY // _BLOCK_BITS), MOST_BYTES * 8 // _BLOCK_BITS))
-    made = Filter(np.zeros((blocks, 0), np.uint8))
+    blocks = -(-int(entries) * BITS_PER_ENTRY // _BLOCK_BITS)
+    size = max(MOST_BYTES * 8 // _BLOCK_BITS, 1)
     tables.share(spark, None)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,7 +192,7 @@ def _filter(counts: DataFrame) -> Filter:
                 own.setdefault(k, np.zeros(_BLOCK_BITS // 8, np.uint8))
             for q in range(1, int(top.max(initial=0)) + 1):
                 here = top >= q
-                _, byte, bit = made._bits(keys[here], np.full(int(here.sum()), q))
+                byte, bit = Range.bits(keys[here], np.full(int(here.sum()), q))
                 order = np.argsort(block[here], kind="stable")
                 owner, byte, bit = block[here][order], byte[order], bit[order]
                 edges = np.flatnonzero(np.diff(owner, prepend=-1, append=-1))
@@ -175,11 +201,14 @@ def _filter(counts: DataFrame) -> Filter:
         for k, bits in own.items():
             yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([bits.tobytes()], pa.binary())], names=["block", "bits"])
 
-    placed = counts.mapInArrow(place, "block int, key long, count long").repartition("block")
-    filled = np.zeros((blocks, _BLOCK_BITS // 8), np.uint8)
-    for r in placed.mapInArrow(fill, "block int, bits binary").toLocalIterator():
-        filled[r.block] = np.frombuffer(r.bits, np.uint8)
-    return Filter(filled)
+    placed, ranges = counts.mapInArrow(place, "block int, key long, count long"), []
+    for first in range(0, blocks, size):
+        filled = np.zeros((min(size, blocks - first), _BLOCK_BITS // 8), np.uint8)
+        own = placed.where(F.col("block").between(first, first + size - 1)).repartition("block")
+        for r in own.mapInArrow(fill, "block int, bits binary").toLocalIterator():
+            filled[r.block - first] = np.frombuffer(r.bits, np.uint8)
+        ranges.append(tables.share(spark, Range(filled, first, blocks)))
+    return Filter(ranges, size, blocks)
 
 
 @dataclass(frozen=True)
@@ -229,8 +258,8 @@ def train(docs: DataFrame, counts: DataFrame) -> Model:
     total = counts.agg(F.sum("count").alias("n"), F.count("*").alias("v")).first()
     pairs = _filter(tables.stored(_counted(docs, lambda c: _pairs(*_tokens(c))[1]), "pair-counts"))
     model = Model(singles, pairs, total.n or 0, total.v or 0, np.full(len(LEVELS), 0.2))
-    shared, shape = tables.share(docs.sparkSession, model), (len(LEVELS),) * 3
-    alike = _counted(docs, lambda c: np.ravel_multi_index(shared.value.levels(*_tokens(c)), shape)).toArrow()
+    shape = (len(LEVELS),) * 3
+    alike = _counted(docs, lambda c: np.ravel_multi_index(model.levels(*_tokens(c)), shape)).toArrow()
     code, count = (alike[c].to_numpy() for c in ("key", "count"))
     levels = np.unravel_index(code, shape)
     after, overall = model.shares(*levels, less=1)
@@ -259,10 +288,10 @@ def scored(docs: DataFrame, counts: DataFrame, model: Model) -> DataFrame:
     frequent = counts.where(F.col("count") >= floor).toArrow()
     keys, count = (np.asarray(frequent[c].combine_chunks()) for c in ("key", "count"))
     order = np.argsort(keys)
-    shared = tables.share(spark, (model, keys[order], np.log10(count[order] + 1.0)))
+    shared = tables.share(spark, (keys[order], np.log10(count[order] + 1.0)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, keys, logs = shared.value
+        keys, logs = shared.value
         for batch in words.slices(batches, "text"):
             tokens, rows = _tokens(batch["text"])
             signed = tokens.astype(np.int64)

@@ -194,6 +194,15 @@ def test_long_texts_count_in_the_mixing_weights(spark):
     assert model.weights[model.singles.level(language_model._tokens(pa.array(["some words"]))[0][:2])].min() > 0.9
 
 
+def test_filter_in_ranges_keeps_its_precision(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "MOST_BYTES", 1 << 16)
+    counts = spark.range(100_000).selectExpr("id * 7919 as key", "1L as count")
+    made = language_model._filter(counts)
+    keys = np.arange(100_000, dtype=np.uint64) * np.uint64(7919)
+    assert len(made.ranges) > 2 and (made.level(keys) > 0).all()
+    assert (made.level(keys + np.uint64(1)) > 0).mean() < 0.01
+
+
 def test_filter_finds_every_count_level(spark):
     rows = [(i * 7919, 1 + i % 50) for i in range(5000)]
     counts = spark.createDataFrame(rows, "key long, count long")
