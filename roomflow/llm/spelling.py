@@ -40,30 +40,28 @@ def document_words(docs: DataFrame, least_length: int = 5) -> DataFrame:
 
 def _codes(words: list[str], width: int) -> np.ndarray:
     found = np.array(words, dtype=f"<U{width}").view(np.uint32).reshape(len(words), width)
-    return np.ascontiguousarray((found.astype(np.uint8) if found.max() < 256 else found).T)
+    return found.astype(np.uint8) if found.max() < 256 else found
 
 
-def _common(a: np.ndarray, b: np.ndarray, open_: np.ndarray) -> np.ndarray:
-    """How many code points each open pair of words shares from the start (one row per place)."""
-    length = np.zeros(open_.shape, np.uint8 if len(a) < 255 else np.int32)
-    for x, y in zip(a, b):
-        open_ = open_ & (x[:, None] == y)
-        if not open_.any():
-            break
-        length += open_
-    return length
+def single_edits(left: pd.DataFrame, right: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of two blocks that are one edit apart, seen from the part of the longer word where the edit lies."""
+    column = lambda name: left[name].to_numpy()
+    i, j = np.nonzero(column("key")[:, None] == right.key.to_numpy())
+    full = np.maximum(column("size")[i], right["size"].to_numpy()[j]) == column("longer")[i]
+    i, j = i[full], j[full]
+    a, b, width = left.word.to_list(), right.word.to_list(), int(max(left["size"].max(), right["size"].max()))
+    forward, backward = (_codes(a, width), _codes(b, width)), (_codes([w[::-1] for w in a], width), _codes([w[::-1] for w in b], width))
 
+    def common(codes: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+        length, some = np.full(len(i), width), max(1, _CELLS // width)
+        for at in range(0, len(i), some):
+            differ = codes[0][i[at : at + some]] != codes[1][j[at : at + some]]
+            length[at : at + some] = np.where(differ.any(1), differ.argmax(1), width)
+        return length
 
-def single_edits(left: pd.DataFrame, right: pd.DataFrame) -> np.ndarray:
-    """Which rows of two blocks are one edit apart, seen from the part of the longer word where the edit lies."""
-    column = lambda name: (left[name].to_numpy()[:, None], right[name].to_numpy())
-    (key, key_), (size, size_), longer = column("key"), column("size"), column("longer")[0]
-    meet = (key == key_) & (np.maximum(size, size_) == longer)
-    a, b, width = left.word.to_list(), right.word.to_list(), int(max(left["size"].max(), right["size"].max()))
-    prefix = _common(_codes(a, width), _codes(b, width), meet)
-    suffix = _common(_codes([w[::-1] for w in a], width), _codes([w[::-1] for w in b], width), meet)
-    inside = (prefix >= column("first")[0]) & (prefix < column("end")[0])
-    return meet & inside & (prefix.astype(np.int32) + suffix >= longer - 1)
+    prefix = common(forward)
+    near = (prefix >= column("first")[i]) & (prefix < column("end")[i]) & (prefix + common(backward) >= column("longer")[i] - 1)
+    return i[near], j[near]
 
 
 def _tile(group: pd.DataFrame) -> pd.DataFrame:
@@ -71,14 +69,15 @@ def _tile(group: pd.DataFrame) -> pd.DataFrame:
     group = group.sort_values(["n", "word"], ascending=[False, True])
     i, j = group[["i", "j"]].iloc[0]
     left, right = group[group.block == i], group[group.block == j]
-    found = []
+    found = [pd.DataFrame({"word": [], "n_near": [], "form": [], "form_n": []})]
     if len(left) and len(right):
-        near = single_edits(left, right)
-        for own, other, hits in [(left, right, near), (right, left, near.T)][: 1 if i == j else 2]:
-            some = np.flatnonzero(hits.any(1))
-            best = other.iloc[hits[some].argmax(1)]
-            found.append(pd.DataFrame({"word": own.word.to_numpy()[some], "n_near": hits[some].sum(1), "form": best.word.to_numpy(), "form_n": best.n.to_numpy()}))
-    return pd.concat(found) if found else pd.DataFrame({"word": [], "n_near": [], "form": [], "form_n": []})
+        a, b = single_edits(left, right)
+        for own, other, mine, theirs in [(left, right, a, b), (right, left, b, a)][: 1 if i == j else 2]:
+            order = np.lexsort((theirs, mine))  # the commonest first, as the rows are
+            some, first, count = np.unique(mine[order], return_index=True, return_counts=True)
+            best = other.iloc[theirs[order][first]]
+            found.append(pd.DataFrame({"word": own.word.to_numpy()[some], "n_near": count, "form": best.word.to_numpy(), "form_n": best.n.to_numpy()}))
+    return pd.concat(found[1:] or found)
 
 
 def _places(word: str) -> Column:
