@@ -8,6 +8,8 @@ The reading model is the one a lenient HTML parser gives:
 * tag and attribute names ignore case, class values keep it, and a class
   matches as one whole token among the element's classes;
 * comments and the content of ``script`` and ``style`` are not markup;
+* an end tag closes the latest open element of its name and all that were
+  opened since; without such an element it is ignored;
 * an element left open ends with the body, and a tag cut off at the end of
   the body is dropped;
 * an element's text joins its descendant text with no separator, leaves out
@@ -16,14 +18,17 @@ The reading model is the one a lenient HTML parser gives:
   once (after the tags are removed) and trims Unicode white space at both
   ends.
 
-:func:`clean_page` applies the page-wide part of these rules once per page;
-:func:`elements` then finds elements of a tag (optionally with a class token)
-in document order, nested matches included, each as its full markup.
+:func:`clean_page` applies the page-wide part of these rules once per page,
+and writes each element's level into its tags.  :func:`elements` then finds
+elements of a tag (optionally with a class token) in document order, nested
+matches included, each as its full markup: an element ends at the first end tag
+of its own level, however deep its content.
 """
 
 from __future__ import annotations
 
 import html.entities
+from collections.abc import Callable
 from functools import lru_cache
 
 from pyspark.sql import Column
@@ -31,8 +36,13 @@ from pyspark.sql import functions as F
 
 _WS = r"[ \t\n\f\r]"
 
-# Levels of same-tag nesting that an element's pattern balances.
-NESTING = 100
+# Stands before and after an element's level in its tags: "<div>" at level 3 becomes "<" mark "3" mark "div>",
+# and its end tag "</" mark "3>".  No page holds this control character inside a tag.
+_MARK = "\x02"
+_LEVEL = rf"{_MARK}[0-9]++{_MARK}"
+_VOID = ["area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"]
+# Tags whose levels are found together; see nested().
+_TAGS_AT_ONCE = 32
 
 # What stands in a tag after its name, up to the closing ">": a quoted value may hold a ">" itself.
 _ATTRS = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
@@ -48,11 +58,8 @@ _NOISE = (
     rf"|<(script|style)(?=[\s/>]){_ATTRS}>.*?(?:</\1\s*>|\z)"
 )
 # The elements template, rt and rp may hold other elements, but their text is
-# never part of an element's text.  A reading left open ends with its ruby.
-_TEXTLESS = (
-    rf"(?is)<(rt|rp)(?=[\s/>]){_ATTRS}>.*?(?:</\1\s*>|(?=<(?:rt|rp)[\s/>]|</ruby\s*>)|\z)"
-    rf"|<template(?=[\s/>]){_ATTRS}>.*?(?:</template\s*>|\z)"
-)
+# never part of an element's text.
+_TEXTLESS = rf"(?is)<{_MARK}([0-9]++){_MARK}(?:rt|rp|template)(?=[\s/>]){_ATTRS}>.*?(?:</{_MARK}\1>|\z)"
 # A tag cut off by the end of the body.
 _CUT_TAG = r"<[A-Za-z/!?][^>]*\z"
 # Runs of ASCII white space between two tags.
@@ -60,30 +67,104 @@ _GAP_NEWLINE = r"(?<=>)[ \t\f\r]*\n[ \t\n\f\r]*(?=<)"
 _GAP_SPACE = r"(?<=>)[ \t\f\r]+(?=<)"
 # Any tag, declaration, placeholder or processing instruction.
 _ANY_TAG = rf"</?[A-Za-z]{_ATTRS}>|<[!?][^>]*>"
+_ANY_NESTED_TAG = rf"</?{_MARK}{_ATTRS}>|{_ANY_TAG}"
 # Unicode white space (as Python's str.strip sees it) at either end.
 _STRIP = r"(?U)\A[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
 
 
 def clean_page(html: Column) -> Column:
     """Page-wide markup rules, applied once before any element lookup."""
-    return finish_clean(clean_structure(html))
+    return nested(_even_gaps(_without_noise(html)))
+
 
+def clean_structure(html: Column) -> Column:
+    """The page-wide rules that decide which elements exist.  Enough for
+    presence and counting, where text is not needed."""
+    return nested(_without_noise(html))
 
-def finish_clean(structure: Column) -> Column:
-    """The white-space rule on a page already passed through
-    :func:`clean_structure`: a run of ASCII white space between two tags
-    becomes one newline (if it holds one) or one space."""
-    h = F.regexp_replace(structure, _GAP_NEWLINE, "\n")
-    return F.regexp_replace(h, _GAP_SPACE, " ")
 
+def clean_title(html: Column) -> Column:
+    """:func:`clean_page` of the page up to the end of its first title."""
+    head = F.regexp_extract(_without_noise(html), r"(?is)\A.*?<title(?=[\s/>]).*?(?:</title\s*+>|\z)", 0)
+    return nested(_even_gaps(head))
 
-def clean_structure(html: Column) -> Column:
-    """The page-wide rules that decide which elements exist: comments and
-    script/style (and ruby text) are not markup, a cut-off tag is dropped.
-    Enough for presence and counting, where text is not needed."""
+
+def _without_noise(html: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(html, _NOISE, "<!>"), _CUT_TAG, "")
 
 
+def _even_gaps(page: Column) -> Column:
+    """A run of ASCII white space between two tags becomes one newline (if it holds one) or one space."""
+    return F.regexp_replace(F.regexp_replace(page, _GAP_NEWLINE, "\n"), _GAP_SPACE, " ")
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _follow(state: Column, tag: Column) -> Column:
+    """The names of the elements open after a tag ("<li<ul<div<"), their number, and the tags written so far.
+
+    An end tag writes one end for every element that it closes.
+    """
+    open_, depth, written = state["open"], state["depth"], state["written"]
+    after = lambda now_open, now_depth, text: F.struct(
+        now_open.alias("open"), now_depth.alias("depth"), F.array_append(written, text).alias("written")
+    )
+    end = lambda level: F.concat(F.lit(f"</{_MARK}"), level.cast("string"), F.lit(">"))
+    start = F.concat(F.lit(f"<{_MARK}"), depth.cast("string"), F.lit(_MARK), F.substring(tag["text"], F.lit(2), F.length(tag["text"])))
+    without = lambda n: F.substring(open_, n + 1, F.length(open_))
+    own = F.concat(F.lit("<"), tag["name"], F.lit("<"))
+
+    def farther(at: Column) -> Column:
+        level = depth - F.size(F.split(F.substring(open_, F.lit(1), at), "<")) + 1
+        ends = F.array_join(F.transform(F.sequence(depth - 1, level, F.lit(-1)), end), "")
+        return after(without(at + F.length(tag["name"])), level, ends)
+
+    return (
+        F.when(tag["kind"] == "start", after(F.concat(F.lit("<"), tag["name"], open_), depth + 1, start))
+        .when(tag["kind"] == "whole", after(open_, depth, F.concat(start, end(depth))))
+        .when(tag["kind"] == "other", after(open_, depth, tag["text"]))
+        .when(open_.startswith(own), after(without(F.length(tag["name"]) + 1), depth - 1, end(depth - 1)))
+        .when(F.contains(open_, own), farther(F.instr(open_, own)))
+        .otherwise(after(open_, depth, F.lit("<!>")))
+    )
+
+
+def nested(page: Column) -> Column:
+    """The page with every element's level in its tags, and every element that an end tag closes ended explicitly.
+
+    Arrays grow by copying, so the tags written are gathered in pieces.
+    """
+    name = lambda t: F.lower(F.regexp_extract(t, r"^</?([A-Za-z][^\s/>]*)", 1))
+    # In an attribute value without quotes a slash is part of the value.
+    whole = lambda t: t.endswith("/>") & ~t.rlike(r"""=\s*[^\s"'>][^\s>]*/>\z""")
+    kind = lambda t, n: (
+        F.when(t.startswith("</"), "end").when((n == "") | n.isin(_VOID), "other").when(whole(t), "whole").otherwise("start")
+    )
+    named = lambda t: _once(name(t), lambda n: F.struct(t.alias("text"), n.alias("name"), kind(t, n).alias("kind")))
+    none = lambda of: F.array().cast(f"array<{of}>")
+
+    def piece(state: Column, tags: Column) -> Column:
+        start = F.struct(state["open"].alias("open"), state["depth"].alias("depth"), none("string").alias("written"))
+        add = lambda s: F.struct(s["open"].alias("open"), s["depth"].alias("depth"), F.array_append(state["written"], s["written"]).alias("written"))
+        return _once(F.aggregate(F.transform(tags, named), start, _follow), add)
+
+    def levels(tags: Column) -> Column:
+        last = F.floor(F.greatest(F.size(tags) - 1, F.lit(0)) / _TAGS_AT_ONCE).cast("int")
+        pieces = F.transform(F.sequence(F.lit(0), last), lambda k: F.slice(tags, k * _TAGS_AT_ONCE + 1, _TAGS_AT_ONCE))
+        start = F.struct(F.lit("<").alias("open"), F.lit(0).alias("depth"), none("array<string>").alias("written"))
+        return F.flatten(F.aggregate(pieces, start, piece)["written"])
+
+    def joined(p: Column) -> Column:
+        tags = _once(F.regexp_extract_all(p, F.lit(_ANY_TAG), 0), levels)
+        parts = F.struct(F.split(p, _ANY_TAG).alias("texts"), tags.alias("tags"))
+        return _once(parts, lambda x: F.array_join(F.transform(x["texts"], lambda t, i: F.concat(t, F.coalesce(F.get(x["tags"], i), F.lit("")))), ""))
+
+    return _once(page, joined)
+
+
 def _name(tag: str) -> str:
     return rf"(?i:{tag})(?=[\s/>])"
 
@@ -100,41 +181,32 @@ def _class_check(cls: str) -> str:
 
 
 @lru_cache(maxsize=None)
-def element_pattern(tag: str, cls: str | None = None, depth: int = NESTING) -> str:
-    """Pattern whose group 1 is each matching element's full markup.
-
-    Same-tag nesting up to ``depth`` levels is balanced; a nested or outer
-    element left open ends at the end of the input.
-    """
-    name = _name(tag)
-    other = rf"<(?!/?{name})"
-    body = rf"(?:[^<]++|{other})*+"
-    for _ in range(depth):
-        body = rf"(?:[^<]++|{other}|<{name}{_ATTRS}>{body}(?:</{name}\s*>|\z))*+"
+def element_pattern(tag: str, cls: str | None = None) -> str:
+    """Pattern whose group 1 is each matching element's full markup; one left open ends with the input."""
     check = _class_check(cls) if cls else ""
-    return rf"(?=(<{name}{check}{_ATTRS}>{body}(?:</{name}\s*>|\z)))"
+    return rf"(?=(<{_MARK}([0-9]++){_MARK}{_name(tag)}{check}{_ATTRS}>(?:[^<]++|<(?!/{_MARK}\2>))*+(?:</{_MARK}\2>|\z)))"
 
 
 @lru_cache(maxsize=None)
 def open_tag_pattern(tag: str, cls: str | None = None) -> str:
     """Pattern whose group 1 is the attribute text of each matching open tag."""
     check = _class_check(cls) if cls else ""
-    return rf"<{_name(tag)}{check}({_ATTRS})>"
+    return rf"<{_LEVEL}{_name(tag)}{check}({_ATTRS})>"
 
 
-def elements(fragment: Column, tag: str, cls: str | None = None, depth: int = NESTING) -> Column:
+def elements(fragment: Column, tag: str, cls: str | None = None) -> Column:
     """All ``tag`` elements (with class token ``cls``) in document order."""
-    return F.regexp_extract_all(fragment, F.lit(element_pattern(tag, cls, depth)), 1)
+    return F.regexp_extract_all(fragment, F.lit(element_pattern(tag, cls)), 1)
 
 
-def first_element(fragment: Column, tag: str, cls: str | None = None, depth: int = NESTING) -> Column:
+def first_element(fragment: Column, tag: str, cls: str | None = None) -> Column:
     """The first matching element, or null when there is none (the search
     stops at the first match; an element's markup is never empty)."""
-    found = F.regexp_extract(fragment, element_pattern(tag, cls, depth), 1)
+    found = F.regexp_extract(fragment, element_pattern(tag, cls), 1)
     return F.when(found != "", found)
 
 
-_OWN_CLASS = rf"""^<[A-Za-z][A-Za-z0-9]*{_SOME_ATTRS}\s(?i:class)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)"""
+_OWN_CLASS = rf"""^<{_LEVEL}[A-Za-z][A-Za-z0-9]*{_SOME_ATTRS}\s(?i:class)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)"""
 
 
 def class_tokens(element: Column) -> Column:
@@ -150,10 +222,10 @@ def has_open_tag(fragment: Column, tag: str, cls: str | None = None) -> Column:
 
 
 def count_open_tags(fragment: Column, tag: str) -> Column:
-    return F.size(F.regexp_extract_all(fragment, F.lit(rf"<{_name(tag)}"), 0))
+    return F.size(F.regexp_extract_all(fragment, F.lit(rf"<{_LEVEL}{_name(tag)}"), 0))
 
 
-_ANY_CLASS = rf"""<(?i:span)(?=[\s/>]){_SOME_ATTRS}\s(?i:class)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)"""
+_ANY_CLASS = rf"""<{_LEVEL}(?i:span)(?=[\s/>]){_SOME_ATTRS}\s(?i:class)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)"""
 
 
 def span_class_tokens(fragment: Column) -> Column:
@@ -190,7 +262,7 @@ def strip_unicode(s: Column) -> Column:
 
 
 def _without_tags(element: Column) -> Column:
-    return F.regexp_replace(F.regexp_replace(element, _TEXTLESS, "<!>"), _ANY_TAG, "")
+    return F.regexp_replace(F.regexp_replace(element, _TEXTLESS, "<!>"), _ANY_NESTED_TAG, "")
 
 
 def text(element: Column) -> Column:

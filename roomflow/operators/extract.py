@@ -33,9 +33,9 @@ _SPANS = (
 # --- page level ---------------------------------------------------------------
 
 
-def page_title(clean: Column) -> Column:
+def page_title(html: Column) -> Column:
     """Text of the first title element, or null."""
-    return M.text(M.first_element(clean, "title"))
+    return M.text(M.first_element(M.clean_title(html), "title"))
 
 
 def soft_block(title: Column, profile: SiteProfile = DEFAULT_PROFILE) -> Column:
@@ -202,10 +202,8 @@ def parse_pages(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> Dat
     ``walk``, 0 when the page runs to its end).  Blocked pages get no
     buildings.  The body column is dropped once parsed.
     """
-    staged = pages.withColumn("_structure", M.clean_structure(F.col("html")))
-    staged = staged.withColumn("_clean", M.finish_clean(F.col("_structure"))).drop("_structure").withColumn(
-        "is_soft_block", soft_block(page_title(F.col("_clean")), profile)
-    )
+    staged = pages.withColumn("is_soft_block", soft_block(page_title(F.col("html")), profile))
+    staged = staged.withColumn("_clean", F.when(~F.col("is_soft_block"), M.clean_page(F.col("html"))))
     raw = F.when(
         ~F.col("is_soft_block"),
         F.transform(M.elements(F.col("_clean"), "div", profile.building_class),
@@ -307,9 +305,8 @@ def parse_structure(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) ->
     elements exist and each unit's status.  No text is taken, so entities
     and white space need no work; ``buildings`` holds ``abort_reason`` and
     ``units`` (status, reason) only."""
-    staged = pages.withColumn("_structure", M.clean_structure(F.col("html")))
-    title = M.text(M.clean_page(M.first_element(F.col("_structure"), "title")))
-    staged = staged.withColumn("is_soft_block", soft_block(title, profile))
+    staged = pages.withColumn("is_soft_block", soft_block(page_title(F.col("html")), profile))
+    staged = staged.withColumn("_structure", F.when(~F.col("is_soft_block"), M.clean_structure(F.col("html"))))
     facts = F.when(
         ~F.col("is_soft_block"),
         F.transform(M.elements(F.col("_structure"), "div", profile.building_class),

@@ -23,14 +23,9 @@ FACT_COLUMNS = KEY_COLUMNS + [
 ]
 
 
-def with_clean(captures: DataFrame) -> DataFrame:
-    return captures.withColumn("_clean", M.clean_page(F.col("html")))
-
-
 def soft_block_flags(captures: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Title and block flag of every capture (probes included)."""
-    clean = M.clean_page(F.col("html"))
-    titled = captures.select(*[c for c in captures.columns if c != "html"], X.page_title(clean).alias("title"))
+    titled = captures.select(*[c for c in captures.columns if c != "html"], X.page_title(F.col("html")).alias("title"))
     return titled.withColumn("is_soft_block", X.soft_block(F.col("title"), profile))
 
 

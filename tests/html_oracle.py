@@ -12,8 +12,11 @@ from __future__ import annotations
 
 import hashlib
 import re
+import sys
 from html.parser import HTMLParser
 
+sys.setrecursionlimit(20_000)  # pages may nest thousands of elements
+
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta",
         "param", "source", "track", "wbr"}
 TEXTLESS = {"script", "style", "template", "rt", "rp"}

@@ -1,5 +1,7 @@
 """Listing extraction on a golden page and its mutations."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,7 +93,7 @@ def test_text_rules(spark, inner, expected):
     from roomflow.functions import markup as M
 
     df = spark.createDataFrame([(f"<div>{inner}</div>",)], "h string")
-    got = df.select(M.text(M.first_element(M.clean_page(F.col("h")), "div", None, 2)).alias("t")).first().t
+    got = df.select(M.text(M.first_element(M.clean_page(F.col("h")), "div")).alias("t")).first().t
     assert got == expected
     brute = O.parse(f"<div>{inner}</div>").find("div").text()
     assert got == brute
@@ -110,7 +112,7 @@ def test_upper_case_and_single_quoted_building_tags(spark):
     assert got == [(0, 0), (0, 1), (1, 0)]
 
 
-def _deep(tag, content, levels=50):
+def _deep(tag, content, levels=1000):
     return f"<{tag}>" * levels + content + f"</{tag}>" * levels
 
 
@@ -120,6 +122,7 @@ LENIENT = {
     "deep_rent": lambda h: h.replace("5.5万円", _deep("span", "5.5万円"), 1),
     "deep_cells": lambda h: h.replace("<td></td>", "<td><table>" + _deep("td", "") + "</table></td>", 1),
     "angle_in_value": lambda h: h.replace("青葉ハイツ", '<img alt="a > b" src=\'>\'>青葉ハイツ', 1),
+    "closed_by_others": lambda h: h.replace("青葉ハイツ", "<ul><li><b>青葉<li><i></u></b></ul>ハイツ", 1),
     "open_reading": lambda h: h.replace("青葉ハイツ", "<ruby>青葉<rt>あおば</ruby>ハイツ", 1),
     "template": lambda h: h.replace("<body>", "<body><template>", 1) + "</template>",
 }
@@ -136,6 +139,21 @@ def test_lenient_markup_keeps_all_listings(spark, name):
     assert P.page_facts(df).first().n_records == len(records(spark, html))
 
 
+def test_elements_of_shuffled_tags_equal_the_parser(spark):
+    from roomflow.functions import markup as M
+
+    pick = random.Random(11)
+    # Made-up markup: tags in any order, so most are left open, closed twice or closed by another.
+    tags = ["<div>", "</div>", "<div class=x>", "<li>", "</li>", "<LI a='>'>", "</b>", "<b>", "<br>", "<div/>", "<div a=b/>", "<rt>", "</rt>", "t", " ", "u"]
+    pages = ["".join(pick.choices(tags, k=pick.randint(1, 90))) for _ in range(1500)]
+    df = spark.createDataFrame(list(enumerate(pages)), "i int, h string").withColumn("h", M.clean_page("h"))
+    found = df.select("i", *[F.transform(M.elements(F.col("h"), *e), M.text).alias(n) for n, e in {"div": ["div"], "x": ["div", "x"], "li": ["li"]}.items()])
+    for r in found.collect():
+        tree = O.parse(pages[r.i])
+        for got, of in ((r.div, ["div"]), (r.x, ["div", "x"]), (r.li, ["li"])):
+            assert got == [n.text() for n in tree.find_all(*of)], pages[r.i]
+
+
 @pytest.mark.parametrize("tag, href", [
     ("<a class=js-cassette_link_href href=/u?bc=1&c=2>x</a>", "/u?bc=1&c=2"),
     ("<a class='js-cassette_link_href' title=\"no href='/b'\" href='/a'>x</a>", "/a"),

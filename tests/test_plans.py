@@ -24,7 +24,7 @@ def test_no_python_evaluation(spark, data_dir, job):
 
 
 def _operators_parsing(plan):
-    pattern = element_pattern("div", "cassetteitem", 8)
+    pattern = element_pattern("div", "cassetteitem")
     nodes = [line for line in plan.split("\n") if pattern[:60] in line]
     return len(nodes)
 
