@@ -35,7 +35,7 @@ def run_cycle(inp: Inputs, out: str) -> DataFrame:
     ST.write_table(frontier, os.path.join(out, "frontier"), LOCATION_KEY)
 
     records = published_listings(inp).persist(StorageLevel.MEMORY_AND_DISK)
-    ST.write_listings(records, os.path.join(out, inp.profile.output_root))
+    ST.write_listings(records, os.path.join(out, inp.profile.output_root), inp.raw_captures)
     ST.write_archive(page_archive(inp), os.path.join(out, "archive"))
     objects = manifest(inp).persist(StorageLevel.MEMORY_AND_DISK)
     ST.write_table(objects, os.path.join(out, "manifest"))

@@ -18,6 +18,7 @@ from roomflow.operators import publish as PUB
 from roomflow.operators.joins import broadcast_if_small
 from roomflow.plans.extraction import listings_from_pages
 from roomflow.plans.inputs import Inputs
+from roomflow.profile import DEFAULT_PROFILE, SiteProfile
 from roomflow.schemas import LISTING_COLUMNS, LOCATION_KEY, PAGE_KEY
 from roomflow.session import scratch_path
 from roomflow.sources import archive as AR
@@ -50,10 +51,9 @@ def shard_object_key(inp: Inputs) -> F.Column:
     )
 
 
-def publish_records(captures: DataFrame, profile=None) -> DataFrame:
-    """Records of the latest attempt with records of every page in ``captures``."""
-    profile = profile or Inputs.default_profile()
-    chosen = PUB.published_pages(PUB.classified_pages(captures, profile), profile)
+def publish_records(classified: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Records of the latest attempt with records of every page, from :func:`classified_pages`."""
+    chosen = PUB.published_pages(classified, profile)
     rows = X.listing_rows(chosen, profile)
     return rows.select(
         "capture_id", F.col("building_pos").cast("int"), F.col("unit_pos").cast("int"),
@@ -63,14 +63,14 @@ def publish_records(captures: DataFrame, profile=None) -> DataFrame:
 
 def published_listings(inp: Inputs) -> DataFrame:
     """Records of the latest attempt with records of every page."""
-    return publish_records(inp.pages, inp.profile)
+    return publish_records(PUB.classified_pages(inp.pages, inp.profile), inp.profile)
 
 
 def publish_listings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Publish one set of records per page as partitioned gzip JSON lines."""
     inp = Inputs(spark, root)
     path = os.path.join(_out(spark, out, "published"), inp.profile.output_root)
-    return ST.persist_and_write(published_listings(inp), lambda df: ST.write_listings(df, path))
+    return ST.persist_and_write(published_listings(inp), lambda df: ST.write_listings(df, path, inp.raw_captures))
 
 
 def page_archive(inp: Inputs) -> DataFrame:

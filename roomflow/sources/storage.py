@@ -13,14 +13,25 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from roomflow.schemas import LOCATION_KEY, RECORD, RECORD_COLUMNS
 
 
-def write_listings(records: DataFrame, path: str) -> None:
+def write_listings(records: DataFrame, path: str, rebuilt: DataFrame | None = None) -> None:
     """Write records as gzip UTF-8 JSON lines, 18 fields in published order,
-    non-ASCII text unescaped, one directory per crawl date, prefecture, city."""
+    non-ASCII text unescaped, one directory per crawl date, prefecture, city.
+
+    ``rebuilt`` has the places and dates that ``records`` were made from.  Those
+    that hold earlier records but have none now are left with a blank line,
+    which is no record to any reader of JSON lines.
+    """
+    emptied = None
+    if rebuilt is not None:
+        gone = written_partitions(records.sparkSession, path).join(records.select(*LOCATION_KEY).distinct(), LOCATION_KEY, "left_anti")
+        # Brought to the driver, a row for each emptied folder, since the folders change below.
+        emptied = gone.join(rebuilt.select(*LOCATION_KEY).distinct(), LOCATION_KEY, "left_semi").toArrow()
     (
         records.select(*LOCATION_KEY, *RECORD_COLUMNS)
         .hint("rebalance", *LOCATION_KEY)
@@ -30,6 +41,9 @@ def write_listings(records: DataFrame, path: str) -> None:
         .partitionBy(*LOCATION_KEY)
         .json(path)
     )
+    if emptied:
+        blank = records.sparkSession.createDataFrame(emptied).withColumn("value", F.lit(""))
+        blank.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "gzip").partitionBy(*LOCATION_KEY).text(path)
 
 
 def read_listings(spark: SparkSession, path: str) -> DataFrame:
@@ -44,13 +58,15 @@ def read_listings(spark: SparkSession, path: str) -> DataFrame:
 
 
 def written_partitions(spark: SparkSession, path: str) -> DataFrame:
-    """Partitions (crawl_date, prefecture, city) already present under ``path``."""
+    """Places and dates (crawl_date, prefecture, city) with records under ``path``, from its file names."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return spark.createDataFrame([], "crawl_date date, prefecture string, city string")
-    return read_listings(spark, path).select(*LOCATION_KEY).distinct()
+    files = "path string, modificationTime timestamp, length long, content binary"
+    found = spark.read.format("binaryFile").schema(f"{files}, crawl_date date, prefecture string, city string")
+    return found.option("pathGlobFilter", "*.json.gz").load(path).select(*LOCATION_KEY).distinct()
 
 
 def write_archive(pages: DataFrame, path: str) -> None:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roomflow.plans import audit, publishing, streams
-from roomflow.schemas import RECORD_COLUMNS
+from roomflow.schemas import RECORD_COLUMNS, RECORD_FIELDS
 from roomflow.sources import storage as ST
 
 
@@ -49,6 +49,13 @@ def test_archive_text_exact_and_partition_rewrite(spark, data_dir, tmp_path):
     assert again.select("crawl_date", "prefecture", "city").distinct().count() == len(parts)
 
 
+def _arrived(file, folder, i):
+    """Put a file into the log's folder, as the i-th to arrive."""
+    os.makedirs(f"{folder}/captures.parquet", exist_ok=True)
+    os.rename(file, f"{folder}/captures.parquet/{i:03d}.parquet")
+    os.utime(f"{folder}/captures.parquet/{i:03d}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+
+
 def _split_log(spark, root, folder, n):
     caps = spark.read.parquet(f"{root}/captures.parquet").orderBy("ingest_ts").collect()
     size = (len(caps) + n - 1) // n
@@ -56,9 +63,7 @@ def _split_log(spark, root, folder, n):
     for i in range(n):
         chunk = caps[i * size:(i + 1) * size]
         spark.createDataFrame(chunk, schema).coalesce(1).write.parquet(f"{folder}/part{i}")
-        src = glob.glob(f"{folder}/part{i}/*.parquet")[0]
-        os.rename(src, f"{folder}/captures-{i:03d}.parquet")
-        os.utime(f"{folder}/captures-{i:03d}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+        _arrived(glob.glob(f"{folder}/part{i}/*.parquet")[0], folder, i)
 
 
 def test_streams_equal_batch_results(spark, data_dir, tmp_path):
@@ -82,6 +87,45 @@ def test_streams_equal_batch_results(spark, data_dir, tmp_path):
     assert dedup.count() == dedup.select("capture_id").distinct().count() == audit.capture_log_dedup(spark, root).count()
 
 
+def test_later_batches_parse_only_new_captures(spark, data_dir, tmp_path, monkeypatch):
+    root, log = f"{data_dir}/sf0.001", str(tmp_path / "log")
+    _split_log(spark, root, log, 2)
+    parse, parsed = streams._parsed, []
+
+    def noted(captures):
+        parsed.append({r.capture_id for r in captures.where("not is_probe").select("capture_id").collect()})
+        return parse(captures)
+
+    monkeypatch.setattr(streams, "_parsed", noted)
+    found = streams.ingest_captures_stream(spark, log, str(tmp_path / "work"))
+    cols = ["capture_id", "building_pos", "unit_pos", "url_key", "monthly_rent"]
+    assert _rows(found, cols) == _rows(publishing.publish_listings(spark, root, str(tmp_path / "batch")), cols)
+    _, first, second = parsed  # the first call only asks for the columns
+    every = {r.capture_id for r in spark.read.parquet(f"{root}/captures.parquet").where("not is_probe").collect()}
+    assert first and second and not first & second and first | second == every
+
+
+def test_streams_read_no_other_log(spark, data_dir, tmp_path):
+    # The folder also holds captures_next, which is no part of the log yet.
+    found = streams.stream_capture_dedup(spark, f"{data_dir}/sf0.001", str(tmp_path))
+    ids = {r["capture_id"] for r in pq.read_table(f"{data_dir}/sf0.001/captures.parquet", columns=["capture_id"]).to_pylist()}
+    assert sorted(r.capture_id for r in found.collect()) == sorted(ids)
+
+
+def test_rewritten_partitions_lose_records_that_are_gone(spark, tmp_path):
+    places = [("2026-09-01", "007", "a b"), ("2026-09-01", "x", "y=z"), ("2026-09-02", "x", "y=z")]
+    of = lambda some: spark.createDataFrame(some, "crawl_date string, prefecture string, city string").withColumn("crawl_date", F.to_date("crawl_date"))
+    records = lambda some: of(some).select("*", *[F.lit("1").cast(t).alias(n) if n != "stations" else F.array().cast(t).alias(n) for n, t in RECORD_FIELDS])
+    held = lambda: sorted((str(r.crawl_date), r.prefecture, r.city) for r in ST.read_listings(spark, path).collect())
+    path = str(tmp_path / "out")
+    ST.write_listings(records(places), path, of(places))
+    assert held() == sorted(places)
+    ST.write_listings(records(places[2:]), path, of(places[1:]))
+    assert held() == sorted([places[0], places[2]])  # the second lost its record, the first was not rebuilt
+    ST.write_listings(records(places[1:2]), path, of(places))
+    assert held() == [places[1]]
+
+
 def test_windowed_and_keyed_streams_equal_batch(spark, data_dir, tmp_path):
     from roomflow.operators import listings as L
     from roomflow.operators import pages as P
@@ -147,8 +191,7 @@ def _late_empty_attempts(spark, root, log):
     for i, rows in enumerate((good, late, good.unionAll(late))):
         rows.coalesce(1).write.parquet(f"{log}-rows{i}")
     for i in range(2):
-        os.rename(glob.glob(f"{log}-rows{i}/*.parquet")[0], f"{log}/captures-{i}.parquet")
-        os.utime(f"{log}/captures-{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+        _arrived(glob.glob(f"{log}-rows{i}/*.parquet")[0], log, i)
     _log_folder(spark, root, f"{log}-whole")
     os.rename(glob.glob(f"{log}-rows2/*.parquet")[0], f"{log}-whole/captures.parquet")
     return f"{log}-whole"
