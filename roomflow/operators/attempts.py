@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomflow.profile import DEFAULT_PROFILE, SiteProfile
-from roomflow.schemas import PAGE_KEY
+from roomflow.schemas import LOCATION_KEY, PAGE_KEY
 
 HISTORY = ["run_id", "listing_page"]
+FETCHES_AT_ONCE = 100_000
 
 
 def number_attempts(facts: DataFrame, profile: SiteProfile = DEFAULT_PROFILE,
@@ -135,6 +136,27 @@ def backoff_by_run(log: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> Da
     )
 
 
+def pages_out_of_order(fetches: DataFrame) -> DataFrame:
+    """Pages that a run fetched after a higher one, from one row per fetch.
+
+    The highest page so far is found within blocks of a run's fetches and
+    carried over from block to block, so no task has to sort a whole run.
+    """
+    run = ["run_id", *LOCATION_KEY]
+    fetches = fetches.withColumn("block", F.floor(F.col("fetch_seq") / FETCHES_AT_ONCE))
+    earlier = Window.partitionBy(*run).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = fetches.groupBy(*run, "block").agg(F.max("listing_page").alias("top"))
+    blocks = blocks.select(*run, "block", F.max("top").over(earlier).alias("carried"))
+    within = Window.partitionBy(*run, "block").orderBy("fetch_seq").rangeBetween(Window.unboundedPreceding, -1)
+    before = F.greatest("carried", F.max("listing_page").over(within))
+    late_seq = F.when(F.col("before") > F.col("listing_page"), F.col("fetch_seq"))
+    pages = fetches.join(blocks, run + ["block"]).withColumn("before", before).groupBy(*run, "listing_page").agg(
+        F.count("*").alias("n_fetches"), F.count(late_seq).alias("n_out_of_order"),
+        F.min(late_seq).alias("first_seq"), F.min_by("before", late_seq).alias("highest_before"),
+    )
+    return pages.where("n_out_of_order > 0")
+
+
 def gave_up_pages(log: DataFrame, outcomes: DataFrame, statuses: DataFrame) -> DataFrame:
     """Given-up pages with what their attempts held.
 

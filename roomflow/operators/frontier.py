@@ -27,6 +27,7 @@ LOC = ["crawl_date", "prefecture", "city"]
 
 # Most seed places broadcast to every task that pairs them with dates.
 SEED_PLACE_LIMIT = 1_000_000
+PAGES_AT_ONCE = 10_000
 
 
 def seed_places(locations: DataFrame) -> DataFrame:
@@ -95,18 +96,16 @@ def plan_frontier(locations: DataFrame, dates: DataFrame, probes: DataFrame,
     counts = resolved_counts(probes)
     joined = space.join(counts, LOC, "left")
     resolved = F.col("total_pages").isNotNull()
-    pages = F.when(
-        resolved,
-        F.when(F.col("total_pages") >= 1, F.sequence(F.lit(1), F.col("total_pages"))).otherwise(
-            F.array().cast("array<int>")
-        ),
-    ).otherwise(F.array(F.lit(1)))
-    planned = joined.select(
-        *LOC,
-        F.coalesce(F.col("total_pages"), F.lit(1)).cast("int").alias("total_pages"),
-        resolved.alias("pages_resolved"),
-        F.explode(pages).alias("listing_page"),
-    )
+    places = joined.select(*LOC, F.coalesce("total_pages", F.lit(1)).cast("long").alias("total"), resolved.alias("pages_resolved"))
+    # Page numbers are made in blocks, dealt to the tasks: a pager may show billions of pages.
+    last = F.floor((F.col("total") - 1) / PAGES_AT_ONCE)
+    blocks = places.where("total >= 1").select("*", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("block"))
+    blocks = blocks.repartition(int(locations.sparkSession.conf.get("spark.sql.shuffle.partitions")), *LOC, "block")
+    first = F.col("block") * PAGES_AT_ONCE + 1
+    planned = blocks.select(
+        *LOC, F.col("total").cast("int").alias("total_pages"), "pages_resolved",
+        F.explode(F.sequence(first, F.least(first + PAGES_AT_ONCE - 1, "total"))).alias("listing_page"),
+    ).withColumn("listing_page", F.col("listing_page").cast("int"))
     return planned.select(
         *LOC, "listing_page", "total_pages", "pages_resolved",
         page_url(F.col("prefecture"), F.col("city"), F.col("listing_page"), profile).alias("page_url"),

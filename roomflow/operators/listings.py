@@ -8,12 +8,14 @@ analysis gives the same result on every run.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomflow.functions import numeric as N
 from roomflow.schemas import RECORD_COLUMNS
 from roomflow.operators.components import connected_components
+from roomflow.operators.joins import broadcast_if_small
 from roomflow.session import scratch_path
 
 PLACE = ["prefecture", "city"]
@@ -72,6 +74,27 @@ def daily_snapshot(records: DataFrame) -> DataFrame:
     )
 
 
+VERSIONED_FIELDS = ["property_name", "monthly_rent", "management_fee", "deposit", "gratuity"]
+
+
+def versions(records: DataFrame) -> DataFrame:
+    """Dated versions of every listing: stretches of seen dates with the same name, rent and fees.
+
+    Of a date's records the latest counts, of equally late ones that with the greatest fields.
+    """
+    state = F.struct(record_time(F.col("crawl_ts")).alias("t"), *VERSIONED_FIELDS)
+    days = records.groupBy("url_key", "crawl_date").agg(F.max(state).alias("s")).withColumn("s", F.col("s").dropFields("t"))
+    by_date = Window.partitionBy("url_key").orderBy("crawl_date")
+    begins = F.lag("crawl_date").over(by_date).isNull() | ~F.lag("s").over(by_date).eqNullSafe(F.col("s"))
+    days = days.withColumn("begins", begins.cast("int")).withColumn("version", F.sum("begins").over(by_date).cast("int"))
+    found = days.groupBy("url_key", "version").agg(
+        F.min("crawl_date").alias("valid_from"), F.max("crawl_date").alias("last_seen"),
+        F.count("*").cast("int").alias("n_days"), F.first("s").alias("s"),
+    )
+    valid_to = F.lead("valid_from").over(Window.partitionBy("url_key").orderBy("version"))
+    return found.select("url_key", "version", "valid_from", valid_to.alias("valid_to"), "last_seen", "n_days", "s.*")
+
+
 def churn(records: DataFrame) -> DataFrame:
     """Per place and date (but its first): listings new, gone and kept."""
     seen = records.select(*PLACE, "crawl_date", "url_key").distinct()
@@ -157,9 +180,9 @@ def cross_place(records: DataFrame) -> DataFrame:
     )
 
 
-def numeric_fields(current: DataFrame) -> DataFrame:
-    return current.select(
-        "url_key",
+def numeric_columns() -> list[F.Column]:
+    """Numbers in the display texts of a listing."""
+    return [
         N.money_yen(F.col("monthly_rent")).alias("rent_yen"),
         N.money_yen(F.col("management_fee")).alias("management_fee_yen"),
         N.money_yen(F.col("deposit")).alias("deposit_yen"),
@@ -168,6 +191,54 @@ def numeric_fields(current: DataFrame) -> DataFrame:
         N.floor_no(F.col("apartment_floor")).alias("floor_no"),
         N.age_years(F.col("building_age")).alias("age_years"),
         N.building_floors(F.col("building_type")).alias("building_floors"),
+    ]
+
+
+def numeric_fields(current: DataFrame) -> DataFrame:
+    return current.select("url_key", *numeric_columns())
+
+
+def medians(rows: DataFrame, by: list[str], value: str) -> DataFrame:
+    """The exact median of ``value`` in each group, nulls left out: ``by`` and ``median``.
+
+    A sketch of each group first gives two values around its middle, off by a
+    hundredth of the group's rows at most.  Rows below are only counted, so no task has to hold
+    a whole group.
+    """
+    rows = rows.select(*by, value).where(F.col(value).isNotNull())
+    around = F.percentile_approx(value, [0.48, 0.52], 10_000)
+    groups = rows.groupBy(*by).agg(F.count("*").alias("n"), around.alias("around"))
+    near = rows.join(broadcast_if_small(groups), by)
+    place = F.when(F.col(value) >= F.col("around")[0], F.col(value))  # null: somewhere below
+    counts = near.where(F.col(value) <= F.col("around")[1]).groupBy(*by, "n", place.alias("v")).agg(F.count("*").alias("c"))
+    upto = F.sum("c").over(Window.partitionBy(*by).orderBy(F.col("v").asc_nulls_first()))
+    at = lambda rank: F.min(F.when(F.col("upto") >= rank, F.col("v")))
+    middle = (at(F.floor((F.col("n") + 1) / 2)) + at(F.floor(F.col("n") / 2) + 1)) / 2
+    return counts.withColumn("upto", upto).groupBy(*by).agg(middle.alias("median"))
+
+
+def search_table(current: DataFrame) -> DataFrame:
+    """Every current listing with its full cost, walk to a station, freshness and price against similar ones."""
+    minutes = lambda s: F.struct(*[N.station_parts(s)[c].alias(c) for c in ("bus_min", "walk_min")])
+    direct = F.filter(F.transform("stations", minutes), lambda s: s["bus_min"].isNull())
+    ratio = lambda a, b: F.when(F.col(b) != 0, F.col(a) / F.col(b))
+    flats = current.select(
+        "url_key", "url", *PLACE, "property_name", "madori", "last_seen", *numeric_columns(),
+        F.array_min(F.transform(direct, lambda s: s["walk_min"])).alias("walk_min"),
+    )
+    flats = (
+        flats.withColumn("monthly_cost_yen", F.col("rent_yen") + F.col("management_fee_yen"))
+        .withColumn("upfront_yen", F.col("deposit_yen") + F.col("gratuity_yen"))
+        .withColumn("cost_per_m2", ratio("monthly_cost_yen", "area_m2"))
+        .persist(StorageLevel.DISK_ONLY)
+    )
+    peers = medians(flats, PLACE + ["madori"], "cost_per_m2").withColumnRenamed("median", "peer_median")
+    latest = flats.groupBy(*PLACE).agg(F.max("last_seen").alias("latest"))
+    joined = flats.join(broadcast_if_small(latest), PLACE).join(broadcast_if_small(peers), PLACE + ["madori"], "left")
+    return joined.select(
+        "url_key", "url", *PLACE, "property_name", "madori", "area_m2", "floor_no", "age_years", "rent_yen",
+        "monthly_cost_yen", "upfront_yen", "walk_min", "last_seen", F.datediff("latest", "last_seen").alias("days_unseen"),
+        "cost_per_m2", "peer_median", ratio("cost_per_m2", "peer_median").alias("vs_peers"),
     )
 
 

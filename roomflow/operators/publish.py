@@ -1,8 +1,7 @@
 """Choose, per result page, the capture whose content is published.
 
-The archive keeps each page's last attempt; the listing shards keep the
-records of the last attempt that had records (a later empty attempt or
-rerun does not remove them).  Attempts after a page history's first
+The listing shards keep the records of the last attempt that had records (a
+later empty attempt or rerun does not remove them).  Attempts after a page history's first
 terminal attempt never count.
 
 Pages are parsed where they are read.  The parsed rows are then shuffled
@@ -24,27 +23,18 @@ from roomflow.schemas import PAGE_KEY
 from roomflow.sources.tables import LOC_FILE, LOC_ROW
 
 
-def classified_pages(captures: DataFrame, profile: SiteProfile = DEFAULT_PROFILE,
-                     keep_html: bool = False) -> DataFrame:
-    """Non-probe captures parsed in place, with ``page_class`` and
-    ``n_records``.  With ``keep_html`` the body is kept and only the page
-    structure is read (enough to classify); otherwise the full parse
-    (``buildings``, ``walk``, ``cut``) is kept for record extraction."""
+def classified_pages(captures: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Non-probe captures parsed in place, with ``page_class``, ``n_records``
+    and the parse itself (``buildings``, ``walk``, ``cut``) for record extraction."""
     body = F.col("html").isNotNull() & (F.col("html") != "")
     pages = captures.filter(~F.col("is_probe")).withColumn("_has_body", body)
-    if keep_html:
-        pages = pages.withColumn("_html", F.col("html"))
-    parse = X.parse_structure if keep_html else X.parse_pages
-    counted = X.page_counts(parse(pages, profile))
+    counted = X.page_counts(X.parse_pages(pages, profile))
     readable = F.col("_has_body") & ~F.col("is_soft_block")
     n_records = F.when(readable, F.col("n_records")).otherwise(0).cast("int")
     page_class = (
         F.when(F.col("is_soft_block"), "soft_block").when(n_records > 0, "ok").otherwise("empty")
     )
-    out = counted.withColumn("n_records", n_records).withColumn("page_class", page_class)
-    if keep_html:
-        out = out.withColumnRenamed("_html", "html")
-    return out
+    return counted.withColumn("n_records", n_records).withColumn("page_class", page_class)
 
 
 def _drop_copies(pages: DataFrame) -> DataFrame:
@@ -71,13 +61,3 @@ def published_pages(classified: DataFrame, profile: SiteProfile = DEFAULT_PROFIL
     return kept.withColumn("_order", order).withColumn("_best", best).filter(
         F.col("_order") == F.col("_best")
     ).drop("_order", "_best")
-
-
-def archived_pages(classified: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
-    """Per page key, the last kept attempt (any class)."""
-    kept = kept_attempts(classified, profile)
-    order = F.struct("run_id", "fetch_seq", "capture_id")
-    best = F.max(order).over(Window.partitionBy(*PAGE_KEY))
-    return kept.withColumn("_order", order).withColumn("_best", best).filter(
-        F.col("_order") == F.col("_best")
-    ).drop("_order", "_best")

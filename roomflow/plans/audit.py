@@ -12,6 +12,7 @@ from roomflow.schemas import LOCATION_KEY
 from roomflow.session import scratch_path
 from roomflow.sources import captures as C
 from roomflow.sources import storage as ST
+from roomflow.sources import tables as T
 
 
 def attempt_log(spark: SparkSession, root: str) -> DataFrame:
@@ -269,3 +270,9 @@ def validate_locations(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(F.col("n_capture_days"), F.lit(0)).cast("int").alias("n_capture_days"),
         F.concat(F.lit("prefecture="), "prefecture", F.lit("/city="), "city").alias("partition_prefix"),
     )
+
+
+def run_page_order(spark: SparkSession, root: str) -> DataFrame:
+    """Pages fetched out of their planned order, in the capture log and its next file."""
+    both = Inputs(spark, root).raw_captures.unionByName(T.read_captures(spark, root, "captures_next"))
+    return A.pages_out_of_order(C.capture_keys(both).where(~F.col("is_probe")))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roomflow.operators import attempts as A
 from roomflow.operators import pages as P
@@ -110,7 +109,3 @@ class Inputs:
         return self._get(
             "statuses", lambda: self.raw_captures.select("capture_id", "http_status").dropDuplicates(["capture_id"])
         )
-
-
-def col_list(df: DataFrame, names: list[str]) -> DataFrame:
-    return df.select(*[F.col(n) for n in names])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roomflow.operators import listings as L
 from roomflow.plans.inputs import Inputs
-from roomflow.plans.publishing import published_listings
+from roomflow.plans.publishing import archive_listings, published_listings
 from roomflow.schemas import LOCATION_KEY
 from roomflow.session import scratch_path
 from roomflow.sources import shards as SH
@@ -42,6 +42,21 @@ def listings_current(spark: SparkSession, root: str, out: str | None = None) ->
     return ST.persist_and_write(current, lambda df: ST.write_table(df, path))
 
 
+def listing_versions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The history of every listing, older archive included, as dated versions of its name, rent and fees."""
+    inp = Inputs(spark, root)
+    fields = ["url_key", "crawl_date", "crawl_ts", *L.VERSIONED_FIELDS]
+    records = all_records(inp).select(*fields).unionByName(archive_listings(inp).select(*fields))
+    path = out or scratch_path(spark, "listing-versions")
+    return ST.persist_and_write(L.versions(records), lambda df: ST.write_table(df, path))
+
+
+def rental_search_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The table that a flat hunter searches."""
+    path = out or scratch_path(spark, "rental-search")
+    return ST.persist_and_write(L.search_table(_current(Inputs(spark, root))), lambda df: ST.write_table(df, path))
+
+
 def daily_listing_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """One row per listing per place and crawl date."""
     return L.daily_snapshot(all_records(Inputs(spark, root)))

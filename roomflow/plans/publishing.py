@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomflow.operators import attempts as A
 from roomflow.operators import extract as X
 from roomflow.operators import publish as PUB
-from roomflow.operators.joins import broadcast_if_small
+from roomflow.operators.joins import broadcast_if_small, semi_join_small
 from roomflow.plans.extraction import listings_from_pages
 from roomflow.plans.inputs import Inputs
 from roomflow.profile import DEFAULT_PROFILE, SiteProfile
@@ -25,6 +27,7 @@ from roomflow.sources import archive as AR
 from roomflow.sources import shards as SH
 from roomflow.sources import storage as ST
 from roomflow.sources import tables as T
+from roomflow.sources.captures import spread, unique_captures
 
 
 def _out(spark: SparkSession, out: str | None, name: str) -> str:
@@ -73,9 +76,46 @@ def publish_listings(spark: SparkSession, root: str, out: str | None = None) ->
     return ST.persist_and_write(published_listings(inp), lambda df: ST.write_listings(df, path, inp.raw_captures))
 
 
+def publish_next_captures(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Publish the capture log, then its next file on top, and return the pages whose records changed.
+
+    Every page is parsed once.  The second step rebuilds only places and dates
+    with a changed page, from the captures of both files.
+    """
+    inp = Inputs(spark, root)
+    path = os.path.join(_out(spark, out, "published-next"), inp.profile.output_root)
+    both = inp.raw_captures.withColumn("first", F.lit(True)).unionByName(
+        T.read_captures(spark, root, "captures_next").withColumn("first", F.lit(False))
+    )
+    parsed = PUB.classified_pages(spread(both), inp.profile).persist(StorageLevel.DISK_ONLY)
+    before, after = parsed.where("first"), parsed
+
+    def published(pages: DataFrame, prefix: str) -> DataFrame:
+        facts = pages.select("capture_id", "run_id", *PAGE_KEY, "fetch_seq", "n_records", "page_class").dropDuplicates(["capture_id"])
+        latest = A.latest_captures(A.attempt_log(facts, inp.profile)).where("published_capture_id is not null")
+        return latest.select(*PAGE_KEY, F.col("published_capture_id").alias(f"{prefix}capture_id"), F.col("published_records").alias(f"{prefix}n_records"))
+
+    joined = published(before, "prev_").join(published(after, ""), PAGE_KEY, "full")
+    change = F.when(F.col("prev_capture_id").isNull(), "added").when(F.col("capture_id").isNull(), "removed").otherwise("replaced")
+    count = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    changed = joined.where(~F.col("prev_capture_id").eqNullSafe(F.col("capture_id"))).select(
+        *PAGE_KEY, change.alias("change"), "prev_capture_id", "capture_id", count("prev_n_records"), count("n_records")
+    ).persist(StorageLevel.DISK_ONLY)
+
+    ST.write_listings(publish_records(before, inp.profile), path, inp.raw_captures)
+    rebuilt = changed.select(*LOCATION_KEY).distinct()
+    ST.write_listings(publish_records(semi_join_small(after, rebuilt, LOCATION_KEY), inp.profile), path, rebuilt)
+    parsed.unpersist()
+    return changed
+
+
 def page_archive(inp: Inputs) -> DataFrame:
-    """Each page's last attempt, page text exactly as captured."""
-    last = PUB.archived_pages(PUB.classified_pages(inp.pages, inp.profile, keep_html=True), inp.profile)
+    """Each page's last attempt, page text exactly as captured.
+
+    The attempts are chosen from narrow facts; page texts are only filtered.
+    """
+    chosen = inp.latest.select(F.col("archive_capture_id").alias("capture_id"))
+    last = semi_join_small(unique_captures(inp.raw_captures), chosen, ["capture_id"])
     return last.select(
         *PAGE_KEY, archive_object_key(inp).alias("object_key"), "capture_id", "run_id", "fetch_ts", "html"
     )

@@ -48,6 +48,7 @@ SHARD_LINES = T.StructType(
 TABLES = {
     "locations": LOCATIONS,
     "captures": CAPTURES,
+    "captures_next": CAPTURES,
     "archive_pages": ARCHIVE_PAGES,
     "shard_lines": SHARD_LINES,
 }

@@ -28,10 +28,10 @@ def read_locations(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "locations")
 
 
-def read_captures(spark: SparkSession, root: str) -> DataFrame:
-    """The capture log, each row tagged with its physical position so that
+def read_captures(spark: SparkSession, root: str, name: str = "captures") -> DataFrame:
+    """The capture log (or its next file, ``captures_next``), each row tagged with its physical position so that
     copies of one fetch can be told apart without moving page bodies."""
-    df = read_table(spark, root, "captures")
+    df = read_table(spark, root, name)
     return df.withColumn(LOC_FILE, F.xxhash64(F.col("_metadata.file_path"))).withColumn(
         LOC_ROW, F.col("_metadata.row_index")
     )

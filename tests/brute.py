@@ -24,10 +24,11 @@ def rows(root, name):
     return pq.read_table(f"{root}/{name}.parquet").to_pylist()
 
 
-def unique_captures(root):
+def unique_captures(root, tables=("captures",)):
     seen = {}
-    for r in rows(root, "captures"):
-        seen.setdefault(r["capture_id"], r)
+    for name in tables:
+        for r in rows(root, name):
+            seen.setdefault(r["capture_id"], r)
     return list(seen.values())
 
 
