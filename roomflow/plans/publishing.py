@@ -208,14 +208,16 @@ def extract_archive_listings(spark: SparkSession, root: str) -> DataFrame:
 
 def backfill_published_from_archive(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Publish archive records in the live shard layout, leaving partitions
-    that already hold shards untouched."""
+    that already hold shards untouched.  All records are returned, also those
+    of partitions left as they were."""
     inp = Inputs(spark, root)
     path = os.path.join(_out(spark, out, "backfill"), inp.profile.output_root)
     rows = archive_listings(inp).withColumn("shard_key", shard_object_key(inp))
-    existing = ST.written_partitions(spark, path)
-    fresh = rows.join(broadcast_if_small(existing), LOCATION_KEY, "left_anti")
+    existing = broadcast_if_small(ST.written_partitions(spark, path))
     cols = ["shard_key"] + [c for c in rows.columns if c != "shard_key"]
-    return ST.persist_and_write(fresh.select(*cols), lambda df: ST.write_listings(df, path))
+    return ST.persist_and_write(
+        rows.select(*cols), lambda df: ST.write_listings(df.join(existing, LOCATION_KEY, "left_anti"), path)
+    )
 
 
 def _validated(spark: SparkSession, root: str) -> DataFrame:

@@ -42,8 +42,10 @@ def test_backfill_leaves_published_partitions(spark, data_dir, tmp_path):
     rows = publishing.backfill_published_from_archive(spark, root, out)
     parts = rows.select("crawl_date", "prefecture", "city").distinct().collect()
     assert parts
-    # Running again finds every partition already published and adds nothing.
+    # Running again finds every partition already published and writes nothing.
+    files = lambda: sorted(glob.glob(f"{out}/**/*.json.gz", recursive=True))
+    before = files()
     again = publishing.backfill_published_from_archive(spark, root, out)
-    assert again.count() == 0
+    assert again.count() == rows.count() and files() == before
     back = ST.read_listings(spark, os.path.join(out, "data/raw/heyanavi"))
     assert back.count() == rows.count()
