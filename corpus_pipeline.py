@@ -5,6 +5,9 @@ ones, then all but one of each group of near-duplicates, then texts that quote
 the benchmark.  What remains is tokenized.  Each stage's rows are written to
 the shared checkpoint folder before the next one starts, so a lost executor
 never repeats an earlier stage.
+
+Rows without ``doc_id`` are judged for toxicity only, since the later filters
+name the documents to drop by id.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomflow.llm import bpe, contamination, near_duplicates, quality, tables, toxicity
-from roomflow.operators.joins import anti_join_small
+from roomflow.operators.joins import anti_join_small, semi_join_small
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,9 +32,15 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates (80 % alike or more): the one with the smallest id."""
-    groups = tables.stored(near_duplicates.near_duplicates(docs, 80).where("doc_id != component_id").select("doc_id"), "repeated")
-    return anti_join_small(docs, groups, ["doc_id"])
+    """One document of each group of near-duplicates (80 % alike or more): the one with the smallest id.
+
+    A row that occurs several times with one id and text stays once.
+    """
+    groups = tables.stored(near_duplicates.near_duplicates(docs, 80).where("doc_id != component_id").select("doc_id"), "near-duplicates")
+    kept = anti_join_small(docs, groups, ["doc_id"])
+    # Only rows whose id occurs again are shuffled.
+    again = tables.stored(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    return anti_join_small(kept, again, ["doc_id"]).unionAll(semi_join_small(kept, again, ["doc_id"]).dropDuplicates(["doc_id", "text"]).select(*kept.columns))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

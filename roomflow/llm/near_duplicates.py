@@ -8,14 +8,17 @@ similarity asked for: sets that reach it always share a run when both fit into
 their sketches, and miss one in at most five pairs of a million otherwise, while
 texts that merely quote the same passage seldom do.
 
-Short lists give all their pairs.  In long ones every document is compared
-with two hubs, which already joins most of a large family; what is still
-apart is compared block by block inside Python workers, which return only
-likely pairs.  Sketches of both sides estimate the similarity, and the full
-shingle sets decide.  So no list is cut off and no pair is skipped.
+Documents that meet in a list, directly or through others, form a family.  Each
+family's full shingle sets come together once, in blocks of bounded size.  There
+the sketches estimate every pair's similarity, the full sets decide, and only
+links that join groups are returned: fewer than there are documents.  A family
+of several blocks is joined through its first document where that is alike
+enough; only what is still apart then meets the other blocks.  So no list is cut
+off, no pair is skipped, and no table of pairs is ever written.
 
 Null texts and texts without words have no shingles and are linked with
 nothing; a text of fewer than five words has its whole sequence as shingle.
+Rows that repeat a ``doc_id`` each get a row in the result; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -24,21 +27,20 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomflow.llm import tables, words
 from roomflow.operators.components import connected_components
-from roomflow.operators.joins import semi_join_small
+from roomflow.operators.joins import broadcast_if_small, semi_join_small
 
 SHINGLE = 5
 KEPT = 64  # values in a sketch
 PERCENT = 85  # least similarity of linked documents, unless another is asked for
 _MISSED = 5e-6  # most pairs at the least similarity that may lack a shared run
-_SHORT = 48  # lists up to this length give all their pairs
-_BLOCK = 400  # documents compared at a time in longer ones
+_BLOCK = 500  # documents compared at a time, on average
+_BLOCK_SHINGLES = 2_000_000  # and their shingles
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -96,17 +98,19 @@ def shingles(hashes: np.ndarray) -> np.ndarray:
 
 
 def _shingled(docs: DataFrame, schema: str, columns) -> DataFrame:
+    """``docs`` with ``columns`` made from each text's shingle set in place of ``text``."""
     tables.share(docs.sparkSession, None)
+    kept = [c for c in docs.columns if c != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches, "text"):
             hashes, rows = words.word_hashes(batch["text"])
             sets = [shingles(hashes[a:b]) for a, b in zip(rows[:-1], rows[1:])]
             made = columns(sets)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *made.values()], names=["doc_id", *made])
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), *made.values()], names=[*kept, *made])
 
-    kind = dict(docs.dtypes)["doc_id"]
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, {schema}")
+    kinds = dict(docs.dtypes)
+    return docs.mapInArrow(run, ", ".join([*(f"{c} {kinds[c]}" for c in kept), schema]))
 
 
 def _longs(sets: list[np.ndarray]) -> pa.Array:
@@ -127,11 +131,11 @@ def sketches(docs: DataFrame) -> DataFrame:
             "sketch": _longs([s[:KEPT] for s in sets]),
         }
 
-    return _shingled(docs, "n long, sum_1 long, sum_2 long, sketch array<long>", columns)
+    return _shingled(docs.select("doc_id", "text"), "n long, sum_1 long, sum_2 long, sketch array<long>", columns)
 
 
 def _lists(heads: DataFrame, percent: int) -> DataFrame:
-    """Inverted lists with several documents: ``key``, ``doc_id``, ``n`` and the list's ``length``."""
+    """Inverted lists with several documents: ``key``, ``doc_id``, ``n`` and the list's ``least`` document."""
     runs = lambda size: F.transform(
         F.sequence(F.lit(1), F.size("sketch") - size + 1), lambda i: F.xxhash64(F.slice("sketch", i, size))
     )
@@ -139,102 +143,98 @@ def _lists(heads: DataFrame, percent: int) -> DataFrame:
     inside = lambda least, most: F.col("n") >= least if most is None else F.col("n").between(least, most)
     keys = F.array_distinct(F.concat(*[F.when(inside(*n), runs(size)).otherwise(none) for size, n in run_sizes(percent).items()]))
     postings = heads.select(F.explode(keys).alias("key"), "doc_id", "n")
-    lengths = postings.groupBy("key").agg(F.count("*").alias("length")).where("length > 1")
-    return postings.join(lengths, "key")
+    shared = postings.groupBy("key").agg(F.count("*").alias("length"), F.min("doc_id").alias("least")).where("length > 1")
+    return postings.join(shared.drop("length"), "key")
 
 
-def _alike_in_size(a: str, b: str, percent: int) -> F.Column:
-    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
-
-
-def _candidates(lists: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of short lists, and of long lists' documents with their hubs."""
-    short, long = lists.where(F.col("length") <= _SHORT), lists.where(F.col("length") > _SHORT)
-    other = short.select("key", F.col("doc_id").alias("b"), F.col("n").alias("n_b"))
-    pairs = short.join(other, "key").where(F.col("doc_id") < F.col("b")).where(_alike_in_size("n", "n_b", percent)).select(F.col("doc_id").alias("a"), "b")
-    place = F.struct(F.xxhash64("doc_id"), F.col("doc_id").alias("doc_id"))
-    hubs = long.groupBy("key").agg(
-        F.array(F.min("doc_id"), F.min(place)["doc_id"]).alias("hubs")
-    )
-    to_hubs = long.join(hubs, "key").select("doc_id", F.explode(F.array_distinct("hubs")).alias("hub")).where("doc_id != hub")
-    return pairs.unionAll(to_hubs.select(F.least("doc_id", "hub"), F.greatest("doc_id", "hub"))).distinct()
-
-
-def _likely(pairs: DataFrame, heads: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose sketches suggest enough similarity."""
-    side = lambda s: heads.select(F.col("doc_id").alias(s), F.col("n").alias(f"n_{s}"), F.col("sketch").alias(f"sketch_{s}"))
-    joined = pairs.join(side("a"), "a").join(side("b"), "b").where(_alike_in_size("n_a", "n_b", percent))
-    # Both sketches hold every value of their set up to the smaller of their largest values.
-    limit = F.least(F.when(F.col("n_a") > KEPT, F.element_at("sketch_a", -1)), F.when(F.col("n_b") > KEPT, F.element_at("sketch_b", -1)))
-    upto = lambda c: F.when(F.col("limit").isNull(), F.size(c)).otherwise(F.size(F.filter(c, lambda x: x <= F.col("limit"))))
-    shared = F.size(F.array_intersect("sketch_a", "sketch_b"))
-    return (
-        joined.withColumn("limit", limit)
-        .withColumn("shared", shared)
-        .where(F.col("shared") >= least_estimate(percent) * (upto("sketch_a") + upto("sketch_b") - F.col("shared")))
-        .select("a", "b")
-    )
-
-
-def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose full shingle sets are similar enough."""
-    needed = pairs.select(F.col("a").alias("doc_id")).unionAll(pairs.select("b")).distinct()
-    sets = tables.stored(
-        _shingled(semi_join_small(docs.select("doc_id", "text"), needed, ["doc_id"]), "shingles array<long>", lambda s: {"shingles": _longs(s)}),
-        "shingle-sets",
-    )
-    side = lambda s: sets.select(F.col("doc_id").alias(s), F.col("shingles").alias(f"set_{s}"))
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    return (
-        pairs.join(side("a"), "a")
-        .join(side("b"), "b")
-        .select("a", "b", shared.alias("shared"), (F.size("set_a") + F.size("set_b")).alias("sizes"))
-        .where(F.col("shared") * 100 >= (F.col("sizes") - F.col("shared")) * percent)
-        .select("a", "b")
-    )
-
-
-def _blocks(lists: DataFrame, heads: DataFrame, found: DataFrame, percent: int) -> DataFrame:
-    """Likely pairs of long lists whose documents are still in different components."""
-    label = found.select(F.col("node").alias("doc_id"), "component")
-    long = lists.where(F.col("length") > _SHORT).join(label, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    apart = long.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most").select("key")
-    long = tables.stored(long.join(apart, "key"), "long-lists")
-    of_doc = long.groupBy("doc_id").agg(F.collect_set("key").alias("keys"))  # at most one per run of a sketch
-    count = F.ceil(F.col("length") / _BLOCK)
-    block = F.pmod(F.xxhash64("doc_id"), count)
-    meets = F.transform(F.sequence(F.lit(0), count - 1), lambda o: F.struct(F.least(block, o).alias("i"), F.greatest(block, o).alias("j")))
-    rows = (
-        long.select("key", "doc_id", "component", block.alias("block"), F.explode(meets).alias("pair"))
-        .join(heads.select("doc_id", "n", "sketch"), "doc_id")
-        .join(of_doc, "doc_id")
-        .select("key", "pair.i", "pair.j", "block", "doc_id", "component", "n", "sketch", "keys")
+def _families(heads: DataFrame, percent: int) -> DataFrame:
+    """Documents that meet others in lists: ``doc_id``, ``family`` (its smallest id) and its number of ``blocks``."""
+    lists = tables.stored(_lists(heads, percent), "inverted-lists")
+    # Every document first takes the smallest id of its lists; that alone unites most families.
+    first = tables.stored(lists.groupBy("doc_id").agg(F.min("least").alias("label"), F.max("n").alias("n")), "first-labels")
+    labels = lists.select("key", "doc_id").join(first, "doc_id").select("key", "label")
+    apart = labels.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
+    edges = labels.join(apart, "key").select(F.col("label").alias("a"), F.col("low").alias("b")).where("a != b").distinct()
+    found = connected_components(edges.unionAll(first.select("doc_id", "label").where("doc_id != label")))
+    found = found.select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
+    sizes = found.join(first, "doc_id").groupBy("family").agg(_blocks(F.count("*"), F.sum("n")).alias("blocks"))
+    return found.join(broadcast_if_small(sizes.where("blocks > 1")), "family", "left").fillna(1, ["blocks"])
+
+
+def _blocks(documents: F.Column, shingles: F.Column) -> F.Column:
+    return F.ceil(F.greatest(documents / _BLOCK, shingles / _BLOCK_SHINGLES))
+
+
+def joining_links(ids: np.ndarray, groups: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links between documents that are alike enough, as many as it takes to join their ``groups``."""
+    likely, most = least_estimate(percent), np.iinfo(np.int64).max
+    sizes, group, links = np.array([len(s) for s in sets]), groups.copy(), []
+    sketch = np.full((len(sets), KEPT), most)  # a set's sketch is the start of the sorted set
+    for row, s in zip(sketch, sets):
+        row[: len(s)] = s[:KEPT]
+    top = np.where(sizes > KEPT, sketch[:, -1], most - 1)
+    for i, own in enumerate(sets):
+        others = i + 1 + np.flatnonzero(group[i + 1 :] != group[i])
+        others = others[np.minimum(sizes[others], len(own)) * 100 >= np.maximum(sizes[others], len(own)) * percent]
+        if not len(others):
+            continue
+        # Both sketches hold every value of their set up to the smaller of their largest values.
+        mine, theirs, limit = own[:KEPT], sketch[others], np.minimum(top[others], top[i])
+        shared = (mine[np.minimum(np.searchsorted(mine, theirs), len(mine) - 1)] == theirs).sum(1)
+        union = np.searchsorted(mine, limit, side="right") + (theirs <= limit[:, None]).sum(1) - shared
+        others = others[shared >= likely * union]
+        if not len(others):
+            continue
+        values = np.concatenate([sets[k] for k in others])
+        same = own[np.minimum(np.searchsorted(own, values), len(own) - 1)] == values
+        both = np.add.reduceat(same, np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
+        for k in others[both * 100 >= (sizes[others] + len(own) - both) * percent]:
+            if group[k] != group[i]:
+                links.append((int(ids[i]), int(ids[k])))
+                group[group == group[k]] = group[i]
+    return links
+
+
+def _linked(rows: DataFrame, keys: list[str], percent: int) -> DataFrame:
+    """Joining links (a, b) within each block of ``doc_id``, ``component`` and ``shingles``."""
+
+    def link(block: pa.Table) -> pa.Table:
+        block = block.sort_by("doc_id").combine_chunks()
+        sets = [np.asarray(s.values) for s in block["shingles"]]
+        found = joining_links(block["doc_id"].to_numpy(), block["component"].to_numpy(), sets, percent)
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    return rows.select(*keys, "doc_id", "component", "shingles").groupBy(*keys).applyInArrow(link, "a long, b long")
+
+
+def _links(sets: DataFrame, percent: int) -> DataFrame:
+    """Links that join all near-duplicates of each family in ``sets``."""
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    # The family's first document visits every block.
+    block = F.explode(F.when(F.col("doc_id") == F.col("family"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array(own)))
+    links = tables.stored(_linked(sets.withColumn("component", F.col("doc_id")).withColumn("block", block), ["family", "block"], percent), "links")
+    large = sets.where("blocks > 1")
+    if large.isEmpty():
+        return links
+    found = connected_components(links).select(F.col("node").alias("doc_id"), "component")
+    placed = large.join(broadcast_if_small(found), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    # Documents outside a family's largest group meet all blocks; those inside it need not meet each other.
+    groups = placed.groupBy("family", "component").agg(F.count("*").alias("documents"), F.sum(F.size("shingles")).alias("size"))
+    total = lambda c: F.sum(c) - F.max(F.struct("documents", "component", "size"))[c]
+    largest = F.max(F.struct("documents", "component", "size"))
+    plan = groups.groupBy("family").agg(
+        largest["component"].alias("main"),
+        _blocks(largest["documents"], largest["size"]).alias("inner"),
+        _blocks(total("documents"), total("size")).alias("outer"),
     )
-
-    likely = least_estimate(percent)
-
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        key, i, j = group[["key", "i", "j"]].iloc[0]
-        left, right = group[group.block == i], group[group.block == j]
-        ids, parts, sizes = right.doc_id.to_numpy(), right.component.to_numpy(), right.n.to_numpy()
-        flat = np.concatenate(right.sketch.to_list())
-        owner = np.repeat(np.arange(len(right)), right.sketch.str.len())
-        top = np.array([s[-1] if n > KEPT else np.iinfo(np.int64).max for s, n in zip(right.sketch, sizes)])
-        keys, out = [set(k) for k in right["keys"]], []
-        for row in left.itertuples():
-            own = row.sketch
-            limit = np.minimum(top, own[-1] if row.n > KEPT else np.iinfo(np.int64).max)
-            inside = flat <= limit[owner]
-            place = np.minimum(np.searchsorted(own, flat), len(own) - 1)
-            shared = np.bincount(owner[own[place] == flat], minlength=len(ids))
-            union = np.bincount(owner[inside], minlength=len(ids)) + np.searchsorted(own, limit, side="right") - shared
-            fits = (shared >= likely * union) & (parts != row.component) & (np.minimum(sizes, row.n) * 100 >= np.maximum(sizes, row.n) * percent)
-            mine = set(row.keys)
-            # A pair meets in several lists; the one with the least key reports it.
-            out += [(min(row.doc_id, ids[k]), max(row.doc_id, ids[k])) for k in np.flatnonzero(fits) if min(mine & keys[k]) == key]
-        return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
-
-    return rows.groupBy("key", "i", "j").applyInPandas(compare, "a long, b long").distinct()
+    placed = placed.join(broadcast_if_small(tables.stored(plan.where("outer > 0"), "families-apart")), "family")
+    inside = F.col("component") == F.col("main")
+    spread = lambda n: F.pmod(F.xxhash64("doc_id"), n)
+    place = F.when(inside, F.col("outer") + spread(F.col("inner"))).otherwise(spread(F.col("outer")))
+    last = F.when(inside, F.col("outer")).otherwise(F.col("outer") + F.col("inner")) - 1
+    meets = placed.withColumn("place", place).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    meets = meets.withColumn("i", F.least("place", "other")).withColumn("j", F.greatest("place", "other"))
+    return links.unionAll(tables.stored(_linked(meets, ["family", "i", "j"], percent), "links-between-blocks"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -242,22 +242,21 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     Documents are linked if ``percent`` (50 to 99) of the shingles in either are in both.
     """
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     every = tables.stored(sketches(docs), "sketches")
     same = ["n", "sum_1", "sum_2"]
-    classes = every.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("class_id"))
-    members = tables.stored(every.select("doc_id", *same).join(classes, same, "left").select("doc_id", "n", F.coalesce("class_id", "doc_id").alias("class_id")), "copy-classes")
+    copies = every.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("class_id"), F.count("*").alias("copies")).where("copies > 1")
+    members = tables.stored(
+        every.select("doc_id", *same).join(broadcast_if_small(copies), same, "left").select("doc_id", "n", F.coalesce("class_id", "doc_id").alias("class_id")),
+        "copy-classes",
+    )
     heads = semi_join_small(every.select("doc_id", "n", "sketch"), members.where("n > 0 and doc_id = class_id"), ["doc_id"])
-    lists = tables.stored(_lists(heads, percent), "inverted-lists")
-    likely = tables.stored(_likely(_candidates(lists, percent), heads, percent), "likely-pairs")
-    links = tables.stored(_confirmed(likely, docs, percent), "links")
-    found = connected_components(links)
-    rest = tables.stored(_blocks(lists, heads, found, percent), "likely-pairs-of-long-lists")
-    if not rest.isEmpty():
-        more = tables.stored(_confirmed(rest, docs, percent), "links-of-long-lists")
-        found = connected_components(links.unionAll(more))
-    return (
-        members.join(found.select(F.col("node").alias("class_id"), "component"), "class_id", "left")
-        .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "class_id").alias("component_id"))
+    families = tables.stored(_families(heads, percent), "families")
+    sets = _shingled(docs.join(broadcast_if_small(families), "doc_id"), "shingles array<long>", lambda s: {"shingles": _longs(s)})
+    found = connected_components(_links(tables.stored(sets.where(F.size("shingles") > 0), "shingle-sets"), percent))
+    found = found.select(F.col("node").alias("class_id"), "component")
+    return members.join(broadcast_if_small(found), "class_id", "left").select(
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "class_id").alias("component_id")
     )
 
 

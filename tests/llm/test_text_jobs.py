@@ -1,6 +1,7 @@
 """Text jobs against plain-Python readings of the same small, partly odd rows."""
 
 import math
+import random
 import re
 from collections import Counter
 
@@ -104,8 +105,10 @@ def test_pipeline_drops_copies_that_are_80_percent_alike(spark):
         extra.append(2 * k)
     text = [f"z{i}" for i in range(104)]
     rows += [(100, " ".join(text)), (101, " ".join([*text, *(f"q{i}" for i in range(26))]))]
+    # Made-up odd rows: one that occurs twice stays once, and rows without an id stay.
+    rows += [(200, "this row occurs twice in the table"), (200, "this row occurs twice in the table"), (None, "no id"), (None, "no id")]
     left = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
-    assert sorted(r.doc_id for r in left.collect()) == [*extra, 100, 101]
+    assert sorted(-1 if r.doc_id is None else r.doc_id for r in left.collect()) == [-1, -1, *extra, 100, 101, 200]
 
 
 def test_estimates_lose_fewer_pairs_than_missing_runs():
@@ -116,13 +119,34 @@ def test_estimates_lose_fewer_pairs_than_missing_runs():
         assert sum(map(chance, range(math.ceil(least)))) < near_duplicates.missed(percent, longest) < 5e-6
 
 
-def test_large_family_of_near_copies_is_one_group(spark, monkeypatch):
-    # Each copy changes a word of its own, so no two shingle sets are equal.
+def test_large_families_of_near_copies_equal_all_pairs(spark, monkeypatch):
+    # Made-up families: most copies differ from the base in one word, some in several and form groups of their own.
     base = [f"a{i}" for i in range(200)]
-    rows = [(i, " ".join([*base[:i], f"b{i}", *base[i + 1 :]])) for i in range(120)]
-    monkeypatch.setattr(near_duplicates, "_BLOCK", 30)
-    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
-    assert {r.component_id for r in found.collect()} == {0}
+    rows = [(i, " ".join([*base[: i % 200], f"b{i}", *base[i % 200 + 1 :]])) for i in range(2_000)]
+    pick = random.Random(3)
+    for i in range(2_000, 2_150):
+        text = list(base)
+        for k in pick.sample(range(200), pick.randrange(1, 9)):
+            text[k] = f"c{i % 40}"
+        rows.append((i, " ".join(text)))
+    monkeypatch.setattr(near_duplicates, "_BLOCK", 150)
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    sets = [shingle_set(t) for _, t in rows]
+    column = {s: k for k, s in enumerate(set().union(*sets))}
+    member = np.zeros((len(sets), len(column)), np.float32)
+    for i, own in enumerate(sets):
+        member[i, [column[s] for s in own]] = 1
+    both, size = member @ member.T, member.sum(1)
+    linked = 100 * both >= 85 * (size[:, None] + size - both)
+    expected = {}
+    for i in range(len(sets)):
+        reached = [] if i in expected else [i]
+        while reached:
+            k = reached.pop()
+            if k not in expected:
+                expected[k] = i
+                reached += np.flatnonzero(linked[k]).tolist()
+    assert found == expected and len(set(expected.values())) > 10
 
 
 def test_benchmark_windows_equal_a_scan(spark, docs, none):
