@@ -258,6 +258,33 @@ def test_toxicity_of_unseen_documents(labelled, docs, none):
     assert toxicity.scored(none, model).count() == 0
 
 
+def test_threats_made_of_ordinary_words_are_found(spark):
+    # Made-up texts: every word of the threat also stands in ordinary texts, but in another order.
+    pick = random.Random(4)
+    threat = "we know where you sleep".split()
+    usual = [f"{a}{b}{c}" for a in "blmst" for b in ("or", "an", "e") for c in ("dit", "gu", "ras", "vol")] + threat
+    rows = []
+    for i in range(600):
+        text = [pick.choice(usual) for _ in range(60)]
+        for at in (7, 25, 44) if i % 4 == 0 else ():
+            text[at:at] = threat
+        rows.append((i, " ".join(text), int(i % 4 == 0)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(table.drop("toxic"), table.where("doc_id % 3 != 0").drop("text"))
+    found = toxicity.scored(table.where("doc_id % 3 = 0").drop("toxic"), model).select("row.doc_id", "score").collect()
+    assert sum((r.score >= 0.5) == (r.doc_id % 4 == 0) for r in found) >= 0.95 * len(found)
+
+
+def test_windows_cover_every_word():
+    sizes = [0, 1, 4, 5, 8, 9, 12, 13, 100, 0]
+    rows = np.concatenate(([0], np.cumsum(sizes)))
+    first, last, starts = toxicity.windows_of(rows)
+    for k, size in enumerate(sizes):
+        spans = list(zip(first[starts[k] : starts[k + 1]], last[starts[k] : starts[k + 1]]))
+        assert {w for a, b in spans for w in range(a, b + 1)} == set(range(rows[k], rows[k] + size))
+        assert all(b - a < toxicity.WINDOW for a, b in spans)
+
+
 def test_quality_of_unseen_documents(labelled, docs, none):
     texts, labels = labelled
     curve = quality.train(texts, labels.where("doc_id % 3 != 0"))
