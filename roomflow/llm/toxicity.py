@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomflow.llm import logistic, tables, words
+from roomflow.operators.joins import semi_join_small
 
 WINDOW = 8  # words; half a window lies between the starts of two
 _STEP = WINDOW // 2
@@ -129,7 +130,7 @@ def marked_phrases(sample: DataFrame, least: int = 5) -> DataFrame:
     """
     every = phrases(sample)
     toxic = tables.stored(_contexts(every.where("toxic = 1"), "t").where(F.col("t0") + F.col("t1") >= least), "toxic-phrases")
-    ordinary = _contexts(every.where("toxic = 0").join(toxic.select("phrase"), "phrase", "left_semi"), "o")
+    ordinary = _contexts(semi_join_small(every.where("toxic = 0"), toxic, ["phrase"], 1_000_000), "o")
     return toxic.join(ordinary, "phrase", "left").na.fill(0)
 
 
