@@ -1,8 +1,10 @@
 """Page parsing is shared by all cores."""
 
+import pages as PG
 from pyspark.sql import functions as F
 
 from roomflow.sources.captures import spread
+from roomflow.streaming.ingest import MicroBatchPublisher
 
 
 def _fullest(df):
@@ -28,3 +30,11 @@ def test_one_row_group_in_many_splits_is_spread(spark, tmp_path):
 def test_well_spread_table_is_not_shuffled(spark):
     df = spark.range(0, 1_000, 1, spark.sparkContext.defaultParallelism)
     assert spread(df) is df
+
+
+def test_stream_batches_are_parsed_by_all_cores(spark, tmp_path):
+    batch = PG.frame(spark, [PG.capture(k, "<p>x</p>") for k in range(64)]).coalesce(1)
+    task = lambda rows: rows.select("capture_id", "crawl_date", "prefecture", "city", F.spark_partition_id().alias("task"))
+    job = MicroBatchPublisher(spark, str(tmp_path), task, lambda rows, touched: None)
+    job.handle(batch, 0)
+    assert job.stored().select("task").distinct().count() > 1
