@@ -7,9 +7,9 @@ place and date.  Every output is rebuilt from the whole input and replaced
 as a unit, so a rerun on the same input leaves each output unchanged, and a
 rerun after a stop midway completes it without duplicates.
 
-The per-capture facts (the page parse) are computed once and persisted; all
-other steps read those narrow rows, except the two that need page content
-(records and archived text), which parse in their own scan stage.
+Pages are parsed once and stored.  Records and the per-capture facts come from
+there, and all other steps read those narrow facts, except the archive, which
+copies page text.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from roomflow.operators import frontier as FR
 from roomflow.plans.inputs import Inputs
-from roomflow.plans.publishing import manifest, page_archive, published_listings
+from roomflow.plans.publishing import manifest, page_archive, publish_records
 from roomflow.schemas import LOCATION_KEY
 from roomflow.session import scratch_path
 from roomflow.sources import storage as ST
@@ -30,11 +30,12 @@ from roomflow.sources import storage as ST
 
 def run_cycle(inp: Inputs, out: str) -> DataFrame:
     """Run every step, write the outputs under ``out``, return the report."""
+    parsed = inp.store_parsed()
     facts = inp.facts.persist(StorageLevel.MEMORY_AND_DISK)
     frontier = inp.frontier.persist(StorageLevel.MEMORY_AND_DISK)
     ST.write_table(frontier, os.path.join(out, "frontier"), LOCATION_KEY)
 
-    records = published_listings(inp).persist(StorageLevel.MEMORY_AND_DISK)
+    records = publish_records(parsed, inp.profile).persist(StorageLevel.MEMORY_AND_DISK)
     ST.write_listings(records, os.path.join(out, inp.profile.output_root), inp.raw_captures)
     ST.write_archive(page_archive(inp), os.path.join(out, "archive"))
     objects = manifest(inp).persist(StorageLevel.MEMORY_AND_DISK)

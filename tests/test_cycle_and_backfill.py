@@ -5,6 +5,7 @@ import os
 
 import pyarrow.parquet as pq
 
+from roomflow.operators import extract as X
 from roomflow.plans import cycle, planning, publishing
 from roomflow.sources import storage as ST
 
@@ -36,6 +37,15 @@ def test_daily_cycle_rerun_is_stable(spark, data_dir, tmp_path):
     assert {k: r.pages_open for k, r in report.items() if r.pages_open} == open_pages
 
 
+def test_daily_cycle_parses_pages_once(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(X, "parse_structure", None)
+    calls = []
+    parse = X.parse_pages
+    monkeypatch.setattr(X, "parse_pages", lambda *a: calls.append(1) or parse(*a))
+    assert cycle.daily_crawl_cycle(spark, f"{data_dir}/sf0.001", str(tmp_path / "once")).count() > 0
+    assert len(calls) == 1
+
+
 def test_backfill_leaves_published_partitions(spark, data_dir, tmp_path):
     root = f"{data_dir}/sf0.001"
     out = str(tmp_path / "backfill")
