@@ -82,6 +82,21 @@ def test_license_notices_are_found_and_other_lines_left_alone(spark):
     assert found == {(1, "Apache-2.0"), (2, "MIT"), (2, "GPL-3.0")}
 
 
+def test_license_headings_texts_and_wrapped_notices_are_found(spark):
+    filler = "\n".join(f"plain words of line {i} about the house and the garden" for i in range(6))
+    texts = {
+        1: f"MIT License\n{filler}",
+        2: f"{filler}\nSPDX-License-Identifier: Apache-2.0",
+        3: f"{filler}\nThis work is licensed under the GNU General\nPublic License, version 3.\n{filler}",
+        4: f"Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions\nare met:\n{filler}",
+        5: "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files",
+        **{i: filler.replace("garden", f"garden{i}") for i in range(10, 60)},
+    }
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = sorted((r.doc_id, r.family) for r in licenses.found_notices(docs, licenses.train(docs)).collect())
+    assert found == [(1, "MIT"), (2, "Apache-2.0"), (3, "GPL-3.0"), (4, "BSD-3-Clause"), (5, "MIT")]
+
+
 def test_pipeline_stages_keep_the_columns_of_documents(spark, data_dir):
     import corpus_pipeline
     from roomflow.llm import tables
