@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from roomflow.plans import audit, publishing, streams
+from roomflow.plans import audit, planning, publishing, streams
 from roomflow.schemas import RECORD_COLUMNS, RECORD_FIELDS
 from roomflow.sources import storage as ST
 
@@ -87,6 +87,17 @@ def test_streams_equal_batch_results(spark, data_dir, tmp_path):
     assert dedup.count() == dedup.select("capture_id").distinct().count() == audit.capture_log_dedup(spark, root).count()
 
 
+def test_progress_over_batches_is_kept_in_one_folder_per_date(spark, data_dir, tmp_path):
+    root, log, work = f"{data_dir}/sf0.001", str(tmp_path / "log"), str(tmp_path / "p")
+    _split_log(spark, root, log, 2)
+    spark.read.parquet(f"{root}/locations.parquet").write.parquet(f"{log}/locations.parquet")
+    found = streams.stream_crawl_progress(spark, log, work)
+    assert _rows(found, found.columns) == _rows(planning.crawl_progress(spark, root), found.columns)
+    for table in ("parsed-captures", "progress"):
+        dates = glob.glob(f"{work}/{table}/crawl_date=*")
+        assert dates and not [d for d in dates if glob.glob(f"{d}/*=*")]
+
+
 def test_later_batches_parse_only_new_captures(spark, data_dir, tmp_path, monkeypatch):
     root, log = f"{data_dir}/sf0.001", str(tmp_path / "log")
     _split_log(spark, root, log, 2)
