@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from roomflow.plans import audit, planning, publishing, streams
 from roomflow.schemas import RECORD_COLUMNS, RECORD_FIELDS
 from roomflow.sources import storage as ST
+from roomflow.streaming.ingest import overwrite_partitions
 
 
 def _rows(df, cols):
@@ -137,6 +138,14 @@ def test_rewritten_partitions_lose_records_that_are_gone(spark, tmp_path):
     assert held() == [places[1]]
 
 
+def test_overwritten_partitions_get_few_files(spark, tmp_path):
+    path = str(tmp_path / "out")
+    rows = spark.range(800, numPartitions=8).withColumn("bucket", F.col("id") % 5)
+    overwrite_partitions(rows, path, ["bucket"])
+    assert [len(glob.glob(f"{path}/bucket={k}/*.parquet")) for k in range(5)] == [1] * 5
+    assert spark.read.parquet(path).count() == 800
+
+
 def test_windowed_and_keyed_streams_equal_batch(spark, data_dir, tmp_path):
     from roomflow.operators import listings as L
     from roomflow.operators import pages as P
