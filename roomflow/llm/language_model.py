@@ -35,6 +35,7 @@ BITS_PER_ENTRY = 16
 MOST_BYTES = 256 << 20  # of a filter in memory at a time
 _BLOCK_BITS = 1 << 19
 _PROBES = 5
+_KEYS_AT_ONCE = 1 << 15  # looked up together
 _EXACT_WORDS = 1_000_000  # most common words whose exact counts are broadcast
 _END = np.uint64(0x5851F42D4C957F2D)  # the end token; also stands before the first word
 _PAIR = np.uint64(0xD6E8FEB86659FD93)
@@ -66,38 +67,53 @@ class Range:
     def level(self, keys: np.ndarray) -> np.ndarray:
         """Highest level of each key, 0 if absent.
 
+        Keys are looked up block by block, a few at a time, so that the bits in use stay in the processor's cache.
+        """
+        block = block_of(keys, self.total) - self.first
+        # Short numbers are sorted in linear time.
+        order = np.argsort(block.astype(np.uint16) if len(self.blocks) <= 1 << 16 else block, kind="stable")
+        keys, start, found = keys[order], block[order] * (_BLOCK_BITS // 8), np.empty(len(keys), np.int64)
+        for at in range(0, len(keys), _KEYS_AT_ONCE):
+            part = slice(at, at + _KEYS_AT_ONCE)
+            found[order[part]] = self._level(keys[part], start[part])
+        return found
+
+    def _level(self, keys: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """Levels of keys whose blocks begin at the bytes ``start``.
+
         Most n-grams are rare, so levels are doubled until one is missing; the
         gap below it is then bisected.
         """
         last = len(LEVELS) - 2
-        low = self._has(keys, np.ones(len(keys), np.int64)).astype(np.int64)
+        low = self._has(keys, start, np.ones(1, np.int64)).astype(np.int64)
         high = low.copy()
         rising = np.flatnonzero(low)
         while rising.size:
             tried = np.minimum(2 * low[rising], last)
-            there = self._has(keys[rising], tried)
+            there = self._has(keys[rising], start[rising], tried)
             high[rising] = np.where(there, tried, tried - 1)
             low[rising[there]] = tried[there]
             rising = rising[there & (tried < last)]
         while (open_ := np.flatnonzero(low < high)).size:
             middle = (low[open_] + high[open_] + 1) // 2
-            there = self._has(keys[open_], middle)
+            there = self._has(keys[open_], start[open_], middle)
             low[open_[there]] = middle[there]
             high[open_[~there]] = middle[~there] - 1
         return low
 
-    def _has(self, keys: np.ndarray, level: np.ndarray) -> np.ndarray:
+    def _has(self, keys: np.ndarray, start: np.ndarray, level: np.ndarray) -> np.ndarray:
         """Whether all bits of each key at its level are set; keys drop out at the first missing one."""
         h = words.mix(keys + level.astype(np.uint64) * _LEVEL)
-        bit, step = h & np.uint64(0xFFFFFFFF), (h >> np.uint64(32)) | np.uint64(1)
-        start = (block_of(keys, self.total) - self.first) * (_BLOCK_BITS // 8)
-        flat, left = self.blocks.reshape(-1), np.arange(len(keys))
+        # Places in a block need fewer than 32 bits, also of their sums.
+        bit, step = h.astype(np.uint32), (h >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+        flat, left = self.blocks.reshape(-1), None
         for _ in range(_PROBES):
-            inside = bit & np.uint64(_BLOCK_BITS - 1)
-            byte = flat[start + (inside >> np.uint64(3)).astype(np.int64)]
-            there = (byte >> (inside & np.uint64(7)).astype(np.uint8)) & np.uint8(1) != 0
-            left, start, step = left[there], start[there], step[there]
-            bit = bit[there] + step
+            inside = bit & np.uint32(_BLOCK_BITS - 1)
+            byte = flat.take(start + (inside >> np.uint32(3)))
+            there = np.flatnonzero((byte >> (inside & np.uint32(7)).astype(np.uint8)) & np.uint8(1))
+            left = there if left is None else left.take(there)
+            start, step = start.take(there), step.take(there)
+            bit = bit.take(there) + step
         found = np.zeros(len(keys), bool)
         found[left] = True
         return found
@@ -138,6 +154,12 @@ def _pairs(tokens: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return before, words.mix(before * _PAIR + tokens)
 
 
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, in no certain order, and the place of each value among them."""
+    coded = pa.array(values).dictionary_encode()
+    return np.asarray(coded.dictionary), np.asarray(coded.indices)
+
+
 def _counted(docs: DataFrame, keys: Callable[[pa.Array], np.ndarray]) -> DataFrame:
     """(key, count) over all texts; each task first sums its own."""
 
@@ -145,8 +167,11 @@ def _counted(docs: DataFrame, keys: Callable[[pa.Array], np.ndarray]) -> DataFra
         held, size = [], 0
 
         def summed() -> tuple[np.ndarray, np.ndarray]:
-            found, at = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
-            return found, np.bincount(at, np.concatenate([c for _, c in held])).astype(np.int64)
+            found, count = (np.concatenate(part) for part in zip(*held))
+            order = np.argsort(found, kind="stable")  # merges the parts, each of which is sorted
+            found = found[order]
+            first = np.flatnonzero(np.concatenate(([True], found[1:] != found[:-1]))[: len(found)])
+            return found[first], np.add.reduceat(count[order], first) if len(found) else count
 
         def packed() -> Iterator[pa.RecordBatch]:
             found, count = summed()
@@ -221,14 +246,14 @@ class Model:
 
     def levels(self, tokens: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Count levels per token: of the word before, of both together, of the token."""
-        found, at = np.unique(tokens, return_inverse=True)
+        found, at = _distinct(tokens)
         level = self.singles.level(found)[at]
         before, pair = _pairs(tokens, rows)
         before_level = np.concatenate((level[-1:], level[:-1]))
         before_level[rows[:-1]] = self.singles.level(np.array([_END]))[0]
         both = np.flatnonzero((level > 0) & (before_level > 0))
         together = np.zeros(len(tokens), np.int64)
-        found, at = np.unique(pair[both], return_inverse=True)
+        found, at = _distinct(pair[both])
         together[both] = self.pairs.level(found)[at]
         return before_level, together, level
 
@@ -295,7 +320,8 @@ def scored(docs: DataFrame, counts: DataFrame, model: Model) -> DataFrame:
         for batch in words.slices(batches, "text"):
             tokens, rows = _tokens(batch["text"])
             signed = tokens.astype(np.int64)
-            at = np.minimum(np.searchsorted(keys, signed), max(len(keys) - 1, 0))
+            found, place = _distinct(signed)
+            at = np.minimum(np.searchsorted(keys, found), max(len(keys) - 1, 0))[place]
             exact = keys[at] == signed if len(keys) else np.zeros(len(signed), bool)
             rest = np.concatenate(([0], np.cumsum(~exact)))[rows].astype(np.int32)
             yield pa.RecordBatch.from_arrays(

@@ -13,13 +13,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_BLOCK_BYTES = 1 << 20
+_BLOCK_BYTES = 1 << 17
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
 # One random 64-bit value per byte: a word's hash is a polynomial over these.
 _VALUE = np.random.default_rng(20240229).integers(0, 2**64, 256, dtype=np.uint64) | np.uint64(1)
+_VALUE = _VALUE[_LOWER]
+_VALUE[_SPACE] = 0  # so that white space after a word adds nothing to its hash
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -76,8 +78,7 @@ def located_hashes(
         a, b = starts[at], ends[upto - 1]
         length = (ends[at:upto] - starts[at:upto]).astype(np.int64)
         place = np.arange(b - a) - np.repeat(starts[at:upto] - a, np.diff(np.append(starts[at:upto], b)))
-        value = _VALUE[_LOWER[data[a:b]]] * _powers(int(length.max()) if len(length) else 1)[np.minimum(place, length.max() - 1)]
-        value[~inside[a:b]] = 0
+        value = _VALUE[data[a:b]] * _powers(int(length.max()) if len(length) else 1)[np.minimum(place, length.max() - 1)]
         hashes[at:upto] = np.add.reduceat(value, starts[at:upto] - a)
         at = upto
     return mix(hashes), np.searchsorted(starts, offsets), starts, ends

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roomflow.llm import bpe, contamination, language_model, near_duplicates, quality, toxicity
+from roomflow.llm.words import word_hashes
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 BASE = " ".join(f"w{i}" for i in range(60))
@@ -191,6 +192,12 @@ def test_reordered_windows_are_close_wherever_their_rarest_word_stands(spark):
     assert found.get(0) == 1 and not found.get(1)
 
 
+def test_white_space_adds_nothing_to_word_hashes(monkeypatch):
+    plain = word_hashes(pa.array(["ab c"]))[0]
+    monkeypatch.setattr("roomflow.llm.words._BLOCK_BYTES", 2)
+    assert (word_hashes(pa.array(["\t ab \n\n   C  "]))[0] == plain).all()
+
+
 def test_word_scores_equal_plain_counts(docs, monkeypatch):
     monkeypatch.setattr(language_model, "_EXACT_WORDS", 3)  # most words then meet their counts in the join
     training = docs.where("doc_id % 2 = 0")
